@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.scalars import MEASURES
 from meteolake.operators.resample import daily_aggregate, day_night_all_anchors, resample, wet_flag
-from meteolake.plans.inputs import series
+from meteolake.plans.inputs import SERIES_SQL, series
 
 
 def resample_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +103,68 @@ def rain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain today and rain tomorrow per station and date from hourly
     precipitation."""
     return rain_label_table(series(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the aggregate queries.
+_MEAS = ("temp", "rhum", "prcp", "snwd", "wdir", "wspd", "wpgt", "pres", "tsun", "cldc", "coco")
+
+RESAMPLE_MEAN_SQL = "WITH " + SERIES_SQL + f""",
+b AS (SELECT station, date_trunc('day', time) + to_hours(hour(time) // 3 * 3) AS bucket_start,
+        {", ".join(f"avg({c}) AS {c}" for c in _MEAS)} FROM series GROUP BY ALL),
+g AS (SELECT station, unnest(generate_series(min(bucket_start), max(bucket_start), INTERVAL 3 HOUR)) AS bucket_start FROM b GROUP BY station)
+SELECT g.station, g.bucket_start, {", ".join(f"b.{c}" for c in _MEAS)}
+FROM g LEFT JOIN b ON b.station = g.station AND b.bucket_start = g.bucket_start
+"""
+
+DAILY_SUMMARY_SQL = "WITH " + SERIES_SQL + """,
+d AS (SELECT station, CAST(time AS DATE) AS date, avg(temp) AS temp_mean, min(temp) AS temp_min, max(temp) AS temp_max,
+        stddev_samp(temp) AS temp_std, avg(rhum) AS rhum_mean, avg(pres) AS pres_mean, avg(wspd) AS wspd_mean,
+        coalesce(sum(prcp), 0) AS prcp_sum FROM series GROUP BY ALL),
+g AS (SELECT station, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM d GROUP BY station)
+SELECT g.station, g.date, temp_mean, temp_min, temp_max, temp_std, rhum_mean, pres_mean, wspd_mean, coalesce(prcp_sum, 0) AS prcp_sum
+FROM g LEFT JOIN d ON d.station = g.station AND d.date = g.date
+"""
+
+DAILY_FIRST_LAST_SQL = "WITH " + SERIES_SQL + """
+SELECT station, CAST(time AS DATE) AS date, arg_max_null(temp, time) AS last_row_temp,
+  arg_max(temp, time) FILTER (WHERE temp IS NOT NULL) AS last_temp,
+  arg_max(temp, time) FILTER (WHERE temp IS NOT NULL) - arg_min(temp, time) FILTER (WHERE temp IS NOT NULL) AS temp_change
+FROM series GROUP BY ALL
+"""
+
+HOUR_BAND_MEANS_SQL = "WITH " + SERIES_SQL + """
+SELECT station, CAST(time AS DATE) AS date,
+  avg(temp) FILTER (WHERE hour(time) BETWEEN 20 AND 23) AS evening_temp,
+  avg(temp) FILTER (WHERE hour(time) BETWEEN 6 AND 9) AS morning_temp,
+  avg(temp) FILTER (WHERE hour(time) BETWEEN 20 AND 23) - avg(temp) FILTER (WHERE hour(time) BETWEEN 6 AND 9) AS evening_morning_diff
+FROM series GROUP BY ALL
+"""
+
+DAY_NIGHT_MEANS_SQL = "WITH " + SERIES_SQL + """,
+r AS (
+  SELECT station, a.anchor, temp, hour(time) BETWEEN 6 AND 17 AS is_day,
+    CASE WHEN hour(time) BETWEEN 6 AND 17 THEN CAST(time AS DATE)
+         WHEN a.anchor = 'evening' AND hour(time) < 6 THEN CAST(time AS DATE) - 1
+         WHEN a.anchor = 'morning' AND hour(time) >= 18 THEN CAST(time AS DATE) + 1
+         ELSE CAST(time AS DATE) END AS date
+  FROM series CROSS JOIN (SELECT unnest(['evening', 'morning', 'calendar']) AS anchor) a
+)
+SELECT station, date, anchor, avg(temp) FILTER (WHERE is_day) AS day_temp, avg(temp) FILTER (WHERE NOT is_day) AS night_temp
+FROM r GROUP BY ALL
+"""
+
+HALF_DAY_PERIODS_SQL = "WITH " + SERIES_SQL + """,
+p AS (SELECT station, time_bucket(INTERVAL 12 HOUR, time, TIMESTAMP '2000-01-01 06:00:00') AS period_start,
+        avg(temp) AS temp, avg(pres) AS pres, avg(rhum) AS rhum, avg(wspd) AS wspd, avg(cldc) AS cldc, sum(prcp) AS prcp
+      FROM series GROUP BY ALL),
+g AS (SELECT station, unnest(generate_series(min(period_start), max(period_start), INTERVAL 12 HOUR)) AS period_start FROM p GROUP BY station)
+SELECT g.station, g.period_start, CASE WHEN hour(g.period_start) = 6 THEN 1 ELSE 0 END AS is_day, temp, pres, rhum, wspd, cldc, prcp
+FROM g LEFT JOIN p ON p.station = g.station AND p.period_start = g.period_start
+"""
+
+RAIN_LABELS_SQL = "WITH " + SERIES_SQL + """,
+d AS (SELECT station, CAST(time AS DATE) AS date, coalesce(sum(prcp), 0) AS prcp_sum FROM series GROUP BY ALL)
+SELECT a.station, a.date, a.prcp_sum, CASE WHEN a.prcp_sum > 0 THEN 1 ELSE 0 END AS rain_today,
+  CASE WHEN b.prcp_sum IS NULL THEN NULL WHEN b.prcp_sum > 0 THEN 1 ELSE 0 END AS rain_tomorrow
+FROM d a LEFT JOIN d b ON b.station = a.station AND b.date = a.date + 1
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meteolake.operators import quality
 from meteolake.operators.resample import box_stats, wet_flag
-from meteolake.plans.inputs import daily, series
+from meteolake.plans.inputs import DAILY_SERIES_SQL, SERIES_SQL, daily, series
 from meteolake.sources.tables import observations, read_table
 
 RAIN_ERA_DATE = dt.date(2022, 5, 26)
@@ -137,3 +137,84 @@ def rain_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.lit(100.0) * F.avg("_wet")).alias("pct_wet")
     )
 
+
+
+# Reference SQL (DuckDB) of the profiles above, over views named after the
+# landed tables.
+_MEAS = ("temp", "rhum", "prcp", "snwd", "wdir", "wspd", "wpgt", "pres", "tsun", "cldc", "coco")
+_UNION_MEASURES = " UNION ALL ".join(f"SELECT '{m}' AS measure" for m in _MEAS)
+
+NULL_PROFILE_SQL = f"""
+SELECT o.station, m.measure, count(*) AS n_rows,
+  count(*) FILTER (WHERE CASE m.measure {" ".join(f"WHEN '{c}' THEN {c} IS NULL OR isnan({c})" for c in _MEAS)} END) AS n_missing,
+  100.0 * count(*) FILTER (WHERE CASE m.measure {" ".join(f"WHEN '{c}' THEN {c} IS NULL OR isnan({c})" for c in _MEAS)} END) / count(*) AS pct_missing
+FROM observations o CROSS JOIN ({_UNION_MEASURES}) m
+GROUP BY o.station, m.measure
+"""
+
+GAP_REPORT_SQL = """
+WITH h AS (SELECT DISTINCT station, time FROM observations WHERE time = date_trunc('hour', time)),
+d AS (SELECT station, date_diff('hour', lag(time) OVER (PARTITION BY station ORDER BY time), time) AS dist FROM h)
+SELECT station, count(*) AS n_hours,
+  coalesce(sum(dist - 1) FILTER (WHERE dist > 1), 0) AS missing_steps,
+  count(*) FILTER (WHERE dist > 1) AS n_gaps,
+  coalesce(max(dist) FILTER (WHERE dist > 1), 0) AS longest_gap_hours
+FROM d GROUP BY station
+"""
+
+MISSING_TIMESTAMPS_SQL = """
+WITH h AS (SELECT DISTINCT station, time FROM observations WHERE time = date_trunc('hour', time)),
+g AS (SELECT station, unnest(generate_series(min(time), max(time), INTERVAL 1 HOUR)) AS time FROM h GROUP BY station)
+SELECT station, time FROM g ANTI JOIN h USING (station, time)
+"""
+
+OFF_GRID_TIMESTAMPS_SQL = """
+SELECT station, time, count(*) AS n_rows FROM observations
+WHERE time <> date_trunc('hour', time) GROUP BY station, time
+"""
+
+DIURNAL_PROFILE_SQL = "WITH " + SERIES_SQL + """
+SELECT station, month(time) AS month, hour(time) AS hour, avg(temp) AS mean_temp, count(*) AS n
+FROM series WHERE temp IS NOT NULL GROUP BY ALL
+"""
+
+RAIN_TOTAL_BY_MONTH_SQL = "WITH " + SERIES_SQL + """
+SELECT station, month(time) AS month, coalesce(sum(prcp), 0) AS prcp_total FROM series GROUP BY ALL
+"""
+
+RAIN_FREQUENCY_SQL = "WITH " + SERIES_SQL + """
+SELECT station, 'month' AS grain, month(time) AS bucket, 100.0 * count(*) FILTER (WHERE prcp > 0) / count(*) AS pct_wet
+FROM series GROUP BY ALL
+UNION ALL
+SELECT station, 'hour', hour(time), 100.0 * count(*) FILTER (WHERE prcp > 0) / count(*) FROM series GROUP BY ALL
+"""
+
+SEASONAL_PROFILE_SQL = "WITH " + DAILY_SERIES_SQL + """
+SELECT station, dayofyear(date) AS day_of_year, avg(temp) AS mean_temp, count(*) AS n_days
+FROM daily WHERE temp IS NOT NULL GROUP BY ALL
+"""
+
+MONTHLY_BOX_STATS_SQL = "WITH " + DAILY_SERIES_SQL + """,
+v AS (SELECT station, month(date) AS month, temp FROM daily WHERE temp IS NOT NULL),
+q AS (SELECT station, month, quantile_cont(temp, 0.25) AS q1, quantile_cont(temp, 0.5) AS median,
+        quantile_cont(temp, 0.75) AS q3 FROM v GROUP BY ALL)
+SELECT q.station, q.month, q1, median, q3, q3 - q1 AS iqr,
+  min(temp) FILTER (WHERE temp >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+  max(temp) FILTER (WHERE temp <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+  count(*) FILTER (WHERE temp < q1 - 1.5 * (q3 - q1) OR temp > q3 + 1.5 * (q3 - q1)) AS n_outliers,
+  count(*) AS n
+FROM q JOIN v USING (station, month) GROUP BY q.station, q.month, q1, median, q3
+"""
+
+WET_SHARE_BY_ERA_SQL = "WITH " + DAILY_SERIES_SQL + """
+SELECT station, CASE WHEN date < DATE '2022-05-26' THEN 'before' ELSE 'from' END AS era,
+  count(*) AS n_days, avg(CASE WHEN prcp > 0 THEN 1.0 ELSE 0.0 END) AS wet_share
+FROM daily GROUP BY ALL
+"""
+
+WET_AND_MISSING_BY_YEAR_SQL = "WITH " + DAILY_SERIES_SQL + """
+SELECT station, year(date) AS year, count(*) AS n_days,
+  100.0 * count(*) FILTER (WHERE prcp > 0) / count(*) AS pct_wet,
+  100.0 * count(*) FILTER (WHERE prcp IS NULL) / count(*) AS pct_missing
+FROM daily GROUP BY ALL
+"""

@@ -62,3 +62,50 @@ def combined(spark: SparkSession, data_dir: str, start: dt.datetime | None = MOD
 def rain_era(wide: DataFrame) -> DataFrame:
     return wide.where(F.col("time") >= ts(RAIN_ERA_START))
 
+
+
+def _nan_free(cols) -> str:
+    return ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in cols)
+
+
+_M = ("temp", "rhum", "prcp", "snwd", "wdir", "wspd", "wpgt", "pres", "tsun", "cldc", "coco")
+_DM = ("temp", "tmin", "tmax", "rhum", "prcp", "snwd", "wspd", "wpgt", "pres", "tsun", "cldc")
+
+# Reference SQL (DuckDB) of the hourly series: whole-hour rows, latest landed
+# version per (station, time), distinct ties leave the hour's values open.
+SERIES_SQL = f"""
+obs_on_hour AS (
+  SELECT station, time, ingested_at, {_nan_free(_M)}
+  FROM observations WHERE time = date_trunc('hour', time)
+),
+obs_latest AS (
+  SELECT DISTINCT station, time, {", ".join(_M)}
+  FROM (SELECT *, max(ingested_at) OVER (PARTITION BY station, time) AS mx FROM obs_on_hour)
+  WHERE ingested_at = mx
+),
+series AS (
+  SELECT station, time, {", ".join(f"CASE WHEN count(*) = 1 THEN any_value({c}) END AS {c}" for c in _M)}
+  FROM obs_latest GROUP BY station, time
+)"""
+
+# Reference SQL (DuckDB) of the regular hourly grid built on SERIES_SQL.
+GRID_SQL = SERIES_SQL + """,
+grid_hours AS (
+  SELECT station, unnest(generate_series(min(time), max(time), INTERVAL 1 HOUR)) AS time
+  FROM series GROUP BY station
+),
+grid AS (
+  SELECT h.station, h.time, s.* EXCLUDE (station, time)
+  FROM grid_hours h LEFT JOIN series s ON s.station = h.station AND s.time = h.time
+)"""
+
+# Reference SQL (DuckDB) of the daily series: one row per station and date,
+# differing repeats leave the date's values open.
+DAILY_SERIES_SQL = f"""
+daily_distinct AS (
+  SELECT DISTINCT station, date, {_nan_free(_DM)} FROM daily_observations
+),
+daily AS (
+  SELECT station, date, {", ".join(f"CASE WHEN count(*) = 1 THEN any_value({c}) END AS {c}" for c in _DM)}
+  FROM daily_distinct GROUP BY station, date
+)"""

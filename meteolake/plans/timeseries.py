@@ -15,7 +15,7 @@ from meteolake.operators.windows import (
     recent_event_flag as event_flag,
     rolling_mean_std,
 )
-from meteolake.plans.inputs import daily, grid, series
+from meteolake.plans.inputs import DAILY_SERIES_SQL, GRID_SQL, SERIES_SQL, daily, grid, series
 from meteolake.sources.tables import station_links
 
 ALIGN_MEASURES = ("temp", "pres", "prcp", "wspd", "rhum", "wdir")
@@ -150,3 +150,109 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     z = zscore(d, ["station"], ["temp", "rhum", "pres", "wspd"], F.col("_split") == "train")
     return z.select("station", "date", "z_temp", "z_rhum", "z_pres", "z_wspd")
 
+
+
+# Reference SQL (DuckDB) of the window and alignment queries.
+LAGS_SQL = "WITH " + GRID_SQL + """
+SELECT station, time, temp, pres,
+  lag(temp, 1) OVER w AS temp_lag_1, lag(temp, 3) OVER w AS temp_lag_3, lag(temp, 24) OVER w AS temp_lag_24,
+  lag(pres, 1) OVER w AS pres_lag_1, lag(pres, 3) OVER w AS pres_lag_3, lag(pres, 24) OVER w AS pres_lag_24
+FROM grid WINDOW w AS (PARTITION BY station ORDER BY time)
+"""
+
+ROLLING_STATS_SQL = "WITH " + GRID_SQL + """
+SELECT station, time,
+  CASE WHEN count(temp) OVER w3 = 3 THEN avg(temp) OVER w3 END AS mean_3h,
+  CASE WHEN count(temp) OVER w3 = 3 THEN stddev_samp(temp) OVER w3 END AS std_3h,
+  CASE WHEN count(temp) OVER w24 = 24 THEN avg(temp) OVER w24 END AS mean_24h,
+  CASE WHEN count(temp) OVER w24 = 24 THEN stddev_samp(temp) OVER w24 END AS std_24h
+FROM grid WINDOW w3 AS (PARTITION BY station ORDER BY time ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+  w24 AS (PARTITION BY station ORDER BY time ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
+"""
+
+RECENT_EVENT_FLAG_SQL = "WITH " + GRID_SQL + """
+SELECT station, time,
+  CASE WHEN count(prcp) OVER w6 = 6 AND sum(prcp) OVER w6 > 0 THEN 1 ELSE 0 END AS rain_6h,
+  CASE WHEN count(prcp) OVER w12 = 12 AND sum(prcp) OVER w12 > 0 THEN 1 ELSE 0 END AS rain_12h
+FROM grid WINDOW w6 AS (PARTITION BY station ORDER BY time ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING),
+  w12 AS (PARTITION BY station ORDER BY time ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)
+"""
+
+EXPANDING_CLIMATOLOGY_SQL = "WITH " + DAILY_SERIES_SQL + """
+SELECT station, date, temp, avg(temp) OVER (PARTITION BY station, dayofyear(date) ORDER BY date
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS climatology
+FROM daily
+"""
+
+CENTERED_MEAN_SQL = "WITH " + DAILY_SERIES_SQL + """,
+t AS (SELECT station, date, CASE WHEN count(*) OVER w = 365 THEN avg(temp) OVER w END AS temp_trend_365
+      FROM daily WHERE temp IS NOT NULL
+      WINDOW w AS (PARTITION BY station ORDER BY date ROWS BETWEEN 182 PRECEDING AND 182 FOLLOWING)),
+p AS (SELECT station, date, CASE WHEN count(*) OVER w = 30 THEN avg(prcp) OVER w END AS prcp_trend_30
+      FROM daily WHERE prcp IS NOT NULL
+      WINDOW w AS (PARTITION BY station ORDER BY date ROWS BETWEEN 15 PRECEDING AND 14 FOLLOWING))
+SELECT d.station, d.date, t.temp_trend_365, p.prcp_trend_30
+FROM daily d LEFT JOIN t USING (station, date) LEFT JOIN p USING (station, date)
+"""
+
+SNAPSHOT_AT_HOUR_SQL = "WITH " + GRID_SQL + """
+SELECT a.station, CAST(a.time AS DATE) AS date, a.temp AS temp_s, a.pres AS pres_s, a.rhum AS rhum_s,
+  b.temp AS temp_1h, b.pres AS pres_1h, c.temp AS temp_3h, c.pres AS pres_3h
+FROM grid a
+LEFT JOIN grid b ON b.station = a.station AND b.time = a.time - INTERVAL 1 HOUR
+LEFT JOIN grid c ON c.station = a.station AND c.time = a.time - INTERVAL 3 HOUR
+WHERE hour(a.time) = 5
+"""
+
+ATTACH_DAILY_CONTEXT_SQL = "WITH " + GRID_SQL + """,
+d AS (SELECT station, CAST(time AS DATE) AS date, avg(temp) AS m, min(temp) AS lo, max(temp) AS hi, count(temp) AS n FROM grid GROUP BY ALL)
+SELECT g.station, g.time, g.temp, d.m AS prev_temp_mean, d.lo AS prev_temp_min, d.hi AS prev_temp_max, coalesce(d.n, 0) AS prev_temp_count
+FROM grid g LEFT JOIN d ON d.station = g.station AND d.date = CAST(g.time AS DATE) - 1
+"""
+
+COMMON_TIMESTAMPS_SQL = "WITH " + SERIES_SQL + """
+SELECT l.target, a.time, a.temp, b.temp AS temp_west
+FROM station_links l JOIN series a ON a.station = l.target JOIN series b ON b.station = l.neighbor AND b.time = a.time
+WHERE l.role = 'west' AND a.temp IS NOT NULL AND b.temp IS NOT NULL
+"""
+
+ALIGN_STATIONS_SQL = "WITH " + SERIES_SQL + """,
+tagged AS (
+  SELECT s.station AS target, s.time, 'self' AS role, s.temp, s.pres, s.prcp, s.wspd, s.rhum, s.wdir
+  FROM series s WHERE s.station IN (SELECT target FROM station_links)
+  UNION ALL
+  SELECT l.target, s.time, l.role, s.temp, s.pres, s.prcp, s.wspd, s.rhum, s.wdir
+  FROM series s JOIN station_links l ON l.neighbor = s.station
+)
+SELECT target, time,
+""" + ",\n".join(
+    f"  max({m}) FILTER (WHERE role = '{r}') AS {m if r == 'self' else m + '_' + r}"
+    for r in ("self", "west", "east", "north", "south")
+    for m in ("temp", "pres", "prcp", "wspd", "rhum", "wdir")
+) + """
+FROM tagged GROUP BY target, time
+"""
+
+HOLDOUT_LAST_ROWS_SQL = "WITH " + DAILY_SERIES_SQL + """
+SELECT station, date, CASE WHEN row_number() OVER (PARTITION BY station ORDER BY date DESC) <= 365 THEN 'test' ELSE 'train' END AS split
+FROM daily
+"""
+
+VALIDATION_TAIL_SQL = "WITH " + DAILY_SERIES_SQL + """,
+r AS (SELECT station, date, row_number() OVER (PARTITION BY station ORDER BY date DESC) AS rd,
+        count(*) OVER (PARTITION BY station) AS n FROM daily)
+SELECT station, date, CASE WHEN rd <= 365 THEN 'test'
+  WHEN n - rd + 1 <= floor(0.9 * greatest(n - 365, 0)) THEN 'fit' ELSE 'validation' END AS split
+FROM r
+"""
+
+STANDARDIZE_SQL = "WITH " + DAILY_SERIES_SQL + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY station ORDER BY date DESC) > 365 AS tr FROM daily),
+s AS (SELECT station, """ + ", ".join(
+    f"avg({c}) FILTER (WHERE tr) AS m_{c}, stddev_pop({c}) FILTER (WHERE tr) AS s_{c}" for c in ("temp", "rhum", "pres", "wspd")
+) + """ FROM r GROUP BY station)
+SELECT r.station, r.date, """ + ", ".join(
+    f"CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} END AS z_{c}" for c in ("temp", "rhum", "pres", "wspd")
+) + """
+FROM r JOIN s USING (station)
+"""
