@@ -54,7 +54,7 @@ def solve_gram(
     first term (the intercept) is not penalised unless asked.  A singular
     system gives null coefficients, or with ``min_norm`` the minimum-norm
     least-squares solution (whose fitted values are the unique least-squares
-    fit).  Output: keys, term, coef, n, sse."""
+    fit).  Output: keys, term, coef, n, sse, se (standard error)."""
     key_fields = [sums.schema[k] for k in keys]
     schema = T.StructType(
         key_fields
@@ -63,6 +63,7 @@ def solve_gram(
             T.StructField("coef", T.DoubleType()),
             T.StructField("n", T.LongType()),
             T.StructField("sse", T.DoubleType()),
+            T.StructField("se", T.DoubleType()),
         ]
     )
     terms = list(terms)
@@ -87,27 +88,38 @@ def solve_gram(
                 for i in range(p):
                     if i > 0 or penalize_first:
                         a[i, i] += alpha
-                coef, sse = [None] * p, None
+                coef, sse, se = [None] * p, None, [None] * p
                 ok = np.all(np.isfinite(a)) and r["_n"] > 0
                 full = ok and np.linalg.matrix_rank(a) == p
                 if full or (ok and min_norm):
-                    sol = np.linalg.solve(a, b) if full else np.linalg.pinv(a) @ b
+                    inv = np.linalg.inv(a) if full else np.linalg.pinv(a)
+                    sol = inv @ b
                     coef = [float(v) for v in sol]
-                    sse = float(r["_yy"] - 2 * sol @ b + sol @ g @ sol)
-                for t, c in zip(terms, coef):
-                    rows.append({**{k: r[k] for k in keys}, "term": t, "coef": c, "n": int(r["_n"]), "sse": sse})
-            yield pd.DataFrame(rows, columns=[*keys, "term", "coef", "n", "sse"])
+                    sse = max(float(r["_yy"] - 2 * sol @ b + sol @ g @ sol), 0.0)
+                    dof = r["_n"] - np.linalg.matrix_rank(a)
+                    if dof > 0:
+                        se = [float(np.sqrt(max(sse / dof * inv[i, i], 0.0))) for i in range(p)]
+                for t, c, e in zip(terms, coef, se):
+                    rows.append({**{k: r[k] for k in keys}, "term": t, "coef": c, "n": int(r["_n"]), "sse": sse, "se": e})
+            yield pd.DataFrame(rows, columns=[*keys, "term", "coef", "n", "sse", "se"])
 
     return sums.mapInPandas(solve, schema)
 
 
 def least_squares(
-    df: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, alpha: float = 0.0, min_norm: bool = False
+    df: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    target: str,
+    alpha: float = 0.0,
+    min_norm: bool = False,
+    intercept: bool = True,
 ) -> DataFrame:
-    """Per-key least squares (ridge with ``alpha`` > 0) with an intercept;
-    terms are ``intercept`` and the feature names."""
-    sums = gram_sums(df, keys, features, target)
-    return solve_gram(sums, keys, ["intercept", *features], alpha, min_norm=min_norm)
+    """Per-key least squares (ridge with ``alpha`` > 0); terms are
+    ``intercept`` (when fitted) and the feature names."""
+    sums = gram_sums(df, keys, features, target, intercept=intercept)
+    terms = (["intercept"] if intercept else []) + list(features)
+    return solve_gram(sums, keys, terms, alpha, penalize_first=not intercept, min_norm=min_norm)
 
 
 def coefficient_columns(coefs: DataFrame, keys: Sequence[str], terms: Sequence[str]) -> DataFrame:
@@ -117,8 +129,8 @@ def coefficient_columns(coefs: DataFrame, keys: Sequence[str], terms: Sequence[s
     )
 
 
-def linear_prediction(features: Sequence[str], intercept: str = "b_intercept"):
-    pred = F.col(intercept)
+def linear_prediction(features: Sequence[str], intercept: str | None = "b_intercept"):
+    pred = F.col(intercept) if intercept else F.lit(0.0)
     for f in features:
         pred = pred + F.col(f"b_{f}") * F.col(f)
     return pred
