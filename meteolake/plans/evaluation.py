@@ -1,6 +1,6 @@
 """Scores of the forecasts: regression metrics, calendar error profiles,
-confusion counts, classification reports, ROC area, threshold sweeps and
-residual diagnostics."""
+confusion counts, classification reports, ROC area, threshold sweeps,
+residual diagnostics and the stationarity test of the daily series."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from meteolake.operators import metrics as M
 from meteolake.operators.features import at_offset
+from meteolake.operators.stationarity import adf_test as adf
 from meteolake.functions.scalars import epoch_hours
 from meteolake.plans import baselines as B
 from meteolake.plans.features import exog_subdaily_table, rain_snapshot_feature_table
-from meteolake.plans.inputs import combined, filled_grid, rain_era
+from meteolake.plans.inputs import combined, daily, filled_grid, rain_era
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +95,10 @@ def residual_acf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autocorrelation of persistence residuals at lags 1-10."""
     f = B.persistence_forecast(spark, data_dir).withColumn("e", F.col("y_true") - F.col("y_pred"))
     return M.autocorrelation(f, ["station", "period"], "date", "e")
+
+
+def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Augmented Dickey-Fuller test of each station's daily mean
+    temperature (constant only, lag by AIC): whether the series needs
+    differencing before a seasonal model is fitted."""
+    return adf(daily(spark, data_dir), ["station"], "date", "temp")
