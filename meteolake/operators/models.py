@@ -30,16 +30,54 @@ SENTINEL = -9999.0
 
 def gram_sums(df: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, intercept: bool = True) -> DataFrame:
     """Per key: row count and the upper triangle of X'X, X'y and y'y over
-    rows where every feature and the target are present."""
-    cols = (["_one"] if intercept else []) + list(features)
+    rows where every feature and the target are present.
+
+    Each Arrow batch is reduced to one partial Gram per key with numpy; the
+    partials are added up by a grouped sum over (key, entry), which Spark
+    combines map-side before the shuffle, so a key with most of the rows
+    never meets in one task.  Output columns: keys, ``_n``, ``_yy``,
+    ``_xy_<i>`` and ``_g_<i>_<j>`` (i <= j; index 0 is the intercept when
+    fitted)."""
+    keys = list(keys)
+    features = list(features)
+    p = len(features) + (1 if intercept else 0)
+    names = ["_n", "_yy", *[f"_xy_{i}" for i in range(p)], *[f"_g_{i}_{j}" for i in range(p) for j in range(i, p)]]
     x = df.select(*keys, *[F.col(f).cast("double").alias(f) for f in features], F.col(target).cast("double").alias("_y"))
-    x = x.dropna(subset=[*features, "_y"]).withColumn("_one", F.lit(1.0))
-    aggs = [F.count(F.lit(1)).alias("_n"), F.sum(F.col("_y") * F.col("_y")).alias("_yy")]
-    for i, a in enumerate(cols):
-        aggs.append(F.sum(F.col(a) * F.col("_y")).alias(f"_xy_{i}"))
-        for j in range(i, len(cols)):
-            aggs.append(F.sum(F.col(a) * F.col(cols[j])).alias(f"_g_{i}_{j}"))
-    return x.groupBy(*keys).agg(*aggs)
+    x = x.dropna(subset=[*features, "_y"])
+    schema = T.StructType([x.schema[k] for k in keys] + [T.StructField("_vec", T.ArrayType(T.DoubleType()))])
+
+    # Defined inside so it ships with the task by value: executors need only
+    # numpy and pandas, not this package.
+    def partial(batches):
+        import numpy as np
+        import pandas as pd
+
+        upper = np.triu_indices(p)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            xm = pdf[features].to_numpy(dtype=float)
+            if intercept:
+                xm = np.column_stack([np.ones(len(pdf)), xm])
+            yv = pdf["_y"].to_numpy(dtype=float)
+            out_keys, vecs = [], []
+            for k, idx in pdf.groupby(keys, sort=False, dropna=False).indices.items():
+                xi, yi = xm[idx], yv[idx]
+                g = xi.T @ xi
+                vecs.append(np.concatenate([[float(len(idx)), float(yi @ yi)], xi.T @ yi, g[upper]]).tolist())
+                out_keys.append(k if isinstance(k, tuple) else (k,))
+            res = pd.DataFrame(out_keys, columns=keys)
+            res["_vec"] = vecs
+            yield res
+
+    part = x.mapInPandas(partial, schema)
+    cells = part.select(*keys, F.posexplode("_vec").alias("_i", "_v")).groupBy(*keys, "_i").agg(F.sum("_v").alias("_v"))
+    packed = cells.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_i", "_v"))).alias("_s"))
+    return packed.select(
+        *keys,
+        F.col("_s")[0]["_v"].cast("long").alias("_n"),
+        *[F.col("_s")[i]["_v"].alias(n) for i, n in enumerate(names) if i > 0],
+    )
 
 
 def solve_gram(

@@ -11,9 +11,9 @@ refitted on all its usable rows (t >= p + 2).  The statistic is the t-ratio
 of g and the p-value is MacKinnon's (1994) approximation.
 
 Plan: one lag window per series gives the level and the lagged differences;
-one grouped aggregate then returns, per series, the Gram sums of the common
-rows plus the few "head" rows (t <= maxlag + 1, at most maxlag of them) that
-the refit adds back.  Every candidate and the refit are solved from those in
+grouped aggregates then return, per series, the Gram sums of the common rows
+and the few "head" rows (t <= maxlag + 1, at most maxlag of them) that the
+refit adds back.  Every candidate and the refit are solved from those in
 ``mapInPandas`` over the aggregated rows, so the data is read once and no
 series' rows meet in one task.
 """
@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meteolake.operators.models import gram_sums
+
 # MacKinnon (1994) response-surface coefficients for the constant-only test
 # with one variable: the statistic range outside which the p-value is 0 or 1,
 # the switch point between the two polynomials, and the polynomial
@@ -68,21 +70,21 @@ def adf_test(df: DataFrame, keys: Sequence[str], order_col: str, value: str) ->
     x = y.select(*keys, "_t", "_n", maxlag.alias("_maxlag"), (F.col("_y") - lags[0]).alias("_dy"), lags[0].alias("_lvl"),
                  *[F.when(F.lit(i) <= maxlag, lags[i - 1] - lags[i]).otherwise(F.lit(0.0)).alias(f"_d{i}") for i in range(1, big_l + 1)])
     cols = ["_one", "_lvl", *[f"_d{i}" for i in range(1, big_l + 1)]]
-    x = x.withColumn("_one", F.lit(1.0)).where(F.col("_maxlag") >= 0)
+    # Written once: it feeds two aggregates, and its lag expressions would
+    # otherwise be inlined into every filter and product of both.
+    x = x.where(F.col("_maxlag") >= 0).checkpoint(eager=True).withColumn("_one", F.lit(1.0))
 
     common = F.col("_t") >= F.col("_maxlag") + 2
     head = (F.col("_t") >= 2) & ~common
 
-    def csum(e):
-        return F.sum(F.when(common, e))
-
-    aggs = [F.first("_maxlag").alias("_maxlag"), csum(F.lit(1)).alias("_m"), csum(F.col("_dy") * F.col("_dy")).alias("_yy")]
-    for i, a in enumerate(cols):
-        aggs.append(csum(F.col(a) * F.col("_dy")).alias(f"_xy_{i}"))
-        for j in range(i, len(cols)):
-            aggs.append(csum(F.col(a) * F.col(cols[j])).alias(f"_g_{i}_{j}"))
-    aggs.append(F.collect_list(F.when(head, F.struct("_t", "_dy", *cols))).alias("_head"))
-    sums = x.groupBy(*keys).agg(*aggs)
+    # Gram sums of the common rows (layout: intercept, level, differences),
+    # beside each series' bounded list of head rows.
+    sums = gram_sums(x.where(common), keys, cols[1:], "_dy")
+    meta = x.groupBy(*keys).agg(
+        F.first("_maxlag").alias("_maxlag"),
+        F.collect_list(F.when(head, F.struct("_t", "_dy", *cols))).alias("_head"),
+    )
+    sums = meta.join(sums, keys, "left")
 
     schema = T.StructType(
         [sums.schema[k] for k in keys]
@@ -120,14 +122,14 @@ def adf_test(df: DataFrame, keys: Sequence[str], order_col: str, value: str) ->
             for r in pdf.to_dict("records"):
                 out = {k: r[k] for k in keys}
                 out.update(adf_stat=None, p_value=None, used_lag=None, n_obs=None)
-                m = int(r["_m"] or 0)
+                m = 0 if r["_n"] is None or r["_n"] != r["_n"] else int(r["_n"])
                 ml = int(r["_maxlag"])
                 g = np.zeros((ncol, ncol))
                 for i in range(ncol):
                     for j in range(i, ncol):
-                        g[i, j] = g[j, i] = r[f"_g_{i}_{j}"] or 0.0
-                xy = np.array([r[f"_xy_{i}"] or 0.0 for i in range(ncol)])
-                yy = float(r["_yy"] or 0.0)
+                        g[i, j] = g[j, i] = 0.0 if m == 0 else r[f"_g_{i}_{j}"]
+                xy = np.array([0.0 if m == 0 else r[f"_xy_{i}"] for i in range(ncol)], dtype=float)
+                yy = 0.0 if m == 0 else float(r["_yy"])
 
                 def fit(gm, b, yyv, k, nobs):
                     a = gm[:k, :k]
