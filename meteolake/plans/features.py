@@ -528,7 +528,10 @@ def build_combined_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     path = job_output(spark, "build_combined_table", data_dir)
     before = series(spark, data_dir).where(F.col("time") >= ts(MODEL_START))
-    after = filled_grid(spark, data_dir)
+    # The repaired grid feeds two reports and the combined table: it is
+    # written once and read back rather than re-derived three times.
+    filled_grid(spark, data_dir).write.mode("overwrite").parquet(f"{path}/repaired_grid")
+    after = spark.read.parquet(f"{path}/repaired_grid")
     measures = [c for c in after.columns if c not in ("station", "time")]
     reports = [
         ("gaps_before", quality.gap_report(before, ["station"])),
@@ -538,7 +541,7 @@ def build_combined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     for name, df in reports:
         df.write.mode("overwrite").parquet(f"{path}/{name}")
-    wide = combined(spark, data_dir)
+    wide = combined(spark, data_dir, grid=after)
     wide.write.mode("overwrite").parquet(f"{path}/combined")
     table = spark.read.parquet(f"{path}/combined")
     rain_era(table).write.mode("overwrite").parquet(f"{path}/combined_rain")

@@ -51,10 +51,11 @@ def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_series(daily_observations(spark, data_dir))
 
 
-def combined(spark: SparkSession, data_dir: str, start: dt.datetime | None = MODEL_START) -> DataFrame:
+def combined(spark: SparkSession, data_dir: str, start: dt.datetime | None = MODEL_START, grid: DataFrame | None = None) -> DataFrame:
     """The combined wide table: every link target's repaired grid aligned
-    with its neighbours' grids on time, plus calendar parts."""
-    g = filled_grid(spark, data_dir, start)
+    with its neighbours' grids on time, plus calendar parts.  ``grid`` is
+    the repaired grid when the caller already has it."""
+    g = filled_grid(spark, data_dir, start) if grid is None else grid
     wide = align_stations(g, station_links(spark, data_dir), TARGET_MEASURES, NEIGHBOR_MEASURES)
     return wide.select("*", *calendar_parts("time"))
 
