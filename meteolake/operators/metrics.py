@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 def regression_scores(df: DataFrame, keys: Sequence[str], y_true: str = "y_true", y_pred: str = "y_pred") -> DataFrame:
     """n, RMSE, MAE and R^2 = 1 - SSE / SST per group (R^2 null when SST is
-    0).  SST is n times the population variance, so one pass suffices."""
+    0), over rows with both a truth and a forecast.  SST is n times the
+    population variance, so one pass suffices."""
     err = F.col(y_true) - F.col(y_pred)
-    agg = df.groupBy(*keys).agg(
+    scored = df.where(F.col(y_true).isNotNull() & F.col(y_pred).isNotNull() & ~F.isnan(F.col(y_true).cast("double")) & ~F.isnan(F.col(y_pred).cast("double")))
+    agg = scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(err * err).alias("_mse"),
         F.avg(F.abs(err)).alias("mae"),
