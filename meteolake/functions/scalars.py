@@ -151,3 +151,15 @@ def null_safe_all_equal(a_cols, b_cols) -> Column:
     for a, b in zip(a_cols, b_cols):
         cond = cond & col(a).eqNullSafe(col(b))
     return cond
+
+
+def period_label(t) -> tuple[Column, Column]:
+    """Day (06-17 h) or night (18-05 h) of a timestamp, and the start of
+    that period: 06:00 of the date for day hours, 18:00 of the evening the
+    night began for night hours."""
+    t = col(t)
+    h = F.hour(t)
+    day = (h >= 6) & (h <= 17)
+    start_date = F.when(h < 6, F.date_sub(F.to_date(t), 1)).otherwise(F.to_date(t))
+    start = F.make_timestamp_ntz(F.year(start_date), F.month(start_date), F.dayofmonth(start_date), F.when(day, F.lit(6)).otherwise(F.lit(18)), F.lit(0), F.lit(0))
+    return F.when(day, F.lit("day")).otherwise(F.lit("night")), start
