@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.llm.html_content import extract_content
+from meteolake.llm.languages import identify_languages, train_languages
 from meteolake.llm.licenses import scan_licenses
+from meteolake.llm.line_quality import judge_quality, train_line_model
+from meteolake.llm.near_duplicates import near_duplicates
 from meteolake.llm.sharding import assign_shards
 from meteolake.llm.urls import filter_urls
 
@@ -38,3 +41,20 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return extract_content(table(spark, data_dir, "pages"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, and whether it stands for the group."""
+    return near_duplicates(table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept."""
+    docs = table(spark, data_dir, "documents")
+    return judge_quality(docs, train_line_model(docs, table(spark, data_dir, "labels")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document."""
+    docs = table(spark, data_dir, "documents")
+    return identify_languages(docs, train_languages(docs))
