@@ -3,14 +3,19 @@ DataFrame, with the parameters used in production."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.llm.decontamination import find_leaks
+from meteolake.llm.disclosure import find_personal_data
 from meteolake.llm.html_content import extract_content
 from meteolake.llm.languages import identify_languages, train_languages
 from meteolake.llm.licenses import scan_licenses
 from meteolake.llm.line_quality import judge_quality, train_line_model
 from meteolake.llm.near_duplicates import near_duplicates
+from meteolake.llm.pieces import decode_tokens, encode_texts, read_model
 from meteolake.llm.sharding import assign_shards
 from meteolake.llm.urls import filter_urls
 
@@ -58,3 +63,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document."""
     docs = table(spark, data_dir, "documents")
     return identify_languages(docs, train_languages(docs))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return find_personal_data(table(spark, data_dir, "documents"))
+
+
+def tokenizer_model() -> bytes:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens, and a checksum of the text they decode to."""
+    model = tokenizer_model()
+    decoded = decode_tokens(encode_texts(table(spark, data_dir, "documents"), model), model)
+    return decoded.select("doc_id", F.coalesce(F.array_size("tokens"), F.lit(0)).cast("long").alias("n_tokens"), "tokens", F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
