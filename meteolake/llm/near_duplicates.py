@@ -1,6 +1,6 @@
 """Near-duplicate groups by SetSketch: registers are truncated minima on an
-exponential scale; bands of registers propose pairs, a likelihood estimate
-from whole sketches thins them out, and full shingle sets decide."""
+exponential scale; bands of registers propose pairs, the registers' low bits
+and a joint likelihood estimate thin them out, and full shingle sets decide."""
 
 from __future__ import annotations
 
@@ -10,20 +10,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.llm.graph import connected_components
 from meteolake.llm.shingles import mix, shingle_sets
-from meteolake.llm.storage import written
+from meteolake.llm.storage import bound_batches, written
 
 BANDS, ROWS = 40, 10
+REGISTERS = 1024
 #: Base and rate of the registers' scale, and the largest register value.
 BASE, RATE, TOP = 1.001, 20.0, 65535
-#: Registers compared before full sets are, and how many standard errors below the threshold an estimate may lie.
-COMPARED, ERRORS = 128, 4.5
+#: Standard errors by which an estimate may lie below the threshold before a pair is given up.
+ERRORS = 4.5
+#: 64-bit words that hold one low bit of every register.
+_WORDS = REGISTERS // 64
 
-_FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_FACTORS = (mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _BAND_FACTORS = mix(np.arange(1001, 1001 + BANDS * ROWS, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
 
 
@@ -32,47 +35,65 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     is the elementwise maximum of its parts' sketches."""
     low = np.full(len(_FACTORS), 0xFFFFFFFF, np.uint32)
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    for at in range(0, len(values), 256):
-        np.minimum(low, (_FACTORS[:, None] * values[None, at : at + 256]).min(axis=1), out=low)
+    for at in range(0, len(values), 64):
+        np.minimum(low, (values[at : at + 64, None] * _FACTORS).min(axis=0), out=low)
     exponential = -np.log1p(-(low + 0.5) / 2.0**32) / RATE
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, TOP).astype(np.uint16)
 
 
+def low_bits(sketch: np.ndarray) -> np.ndarray:
+    """The two lowest bits of all registers, as 64-bit words: first bits, then second bits."""
+    return np.packbits(np.concatenate([sketch & 1, sketch >> 1 & 1]).astype(bool)).view(np.int64)
+
+
+def list_column(parts: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *parts])))
+
+
 def sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text) to (id, size of the shingle set, its digest, band keys, registers)."""
+    """(id, text) to (id, size of the shingle set, its digest, band keys, low bits of the registers)."""
+    nothing = np.zeros(0, np.int64)
     for batch in batches:
         for at in range(0, len(batch), 2000):
             part = batch.slice(at, 2000)
-            sizes, digests, bands, sketches = [], [], [], []
+            sizes, digests, bands, bits = [], [], [], []
             for shingles in shingle_sets(part.column(1)):
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
                 if len(shingles):
                     sketch = registers(shingles)
-                    keys = mix((sketch.reshape(BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=1) + _BAND_FACTORS[:, 0])
-                    bands.append(keys.view(np.int64))
-                    sketches.append(sketch[:COMPARED].tobytes())
+                    rows = sketch[: BANDS * ROWS].reshape(BANDS, ROWS).astype(np.uint64)
+                    bands.append(mix((rows * _BAND_FACTORS).sum(axis=1) + _BAND_FACTORS[:, 0]).view(np.int64))
+                    bits.append(low_bits(sketch))
                 else:
-                    bands.append(np.zeros(0, np.int64))
-                    sketches.append(b"")
-            ends = np.cumsum([0, *map(len, bands)], dtype=np.int32)
-            keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(bands)))
+                    bands.append(nothing)
+                    bits.append(nothing)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), keys, pa.array(sketches, pa.binary())],
-                names=["id", "n_shingles", "digest", "bands", "sketch"],
+                [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), list_column(bands), list_column(bits)],
+                names=["id", "n_shingles", "digest", "bands", "bits"],
             )
 
 
 def set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text) to (id, the shingle set's sorted hashes)."""
+    """(id, text) to (id, the registers and the shingle set's sorted hashes)."""
     for batch in batches:
         for at in range(0, len(batch), 2000):
             part = batch.slice(at, 2000)
-            sets = pa.array([x.tobytes() for x in shingle_sets(part.column(1))], pa.binary())
+            sets = pa.array([registers(x).tobytes() + x.tobytes() for x in shingle_sets(part.column(1))], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column(0), sets], names=["id", "shingles"])
 
 
-def likely(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, similarity: float) -> np.ndarray:
+def screen(a: str, b: str, similarity: float) -> Column:
+    """Whether the low bits of two sketches allow for ``similarity``.  Equal
+    registers have equal bits, others agree in both by chance once in four."""
+    agree = similarity + (1 - similarity) / 4
+    least = REGISTERS * agree - ERRORS * (REGISTERS * agree * (1 - agree)) ** 0.5
+    differ = [f"bit_count(({a}[{k}] ^ {b}[{k}]) | ({a}[{k + _WORDS}] ^ {b}[{k + _WORDS}]))" for k in range(_WORDS)]
+    return F.expr(" + ".join(differ)) <= int(REGISTERS - least)
+
+
+def likely(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int, similarity: float) -> np.ndarray:
     """Whether the maximum-likelihood estimate of the Jaccard similarity,
     jointly from the registers of ``a`` that are larger, smaller and equal and
     from both set sizes, reaches ``similarity``: the log-likelihood is concave,
@@ -84,19 +105,20 @@ def likely(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, simil
     return (a.shape[1] - above - below) / similarity >= above * v / only_a + below * u / only_b
 
 
-def likely_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cols = {k: batch.column(k) for k in batch.schema.names}
-        sketches = [np.frombuffer(b"".join(cols[k].to_pylist()), np.uint16).reshape(len(batch), -1) for k in ("sketch_a", "sketch_b")]
-        found = likely(*sketches, cols["n_a"].to_numpy(), cols["n_b"].to_numpy(), similarity) if len(batch) else []
-        yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
-
-
 def linked_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) whose shingle sets overlap by ``percent``; sets are only
+    compared where the likelihood estimate allows for that."""
+    share, head = percent / 100, 2 * REGISTERS
+    least = share - ERRORS * (share * (1 - share) / REGISTERS) ** 0.5
     for batch in batches:
         found = []
         for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-            x, y = (np.frombuffer(z.as_buffer(), np.uint64) for z in (x, y))
+            x, y = x.as_buffer(), y.as_buffer()
+            sketches = [np.frombuffer(z, np.uint16, REGISTERS)[None] for z in (x, y)]
+            x, y = np.frombuffer(x, np.uint64, offset=head), np.frombuffer(y, np.uint64, offset=head)
+            if not likely(*sketches, len(x), len(y), least)[0]:
+                found.append(False)
+                continue
             both = np.concatenate([x, y])
             both.sort()
             common = int((both[1:] == both[:-1]).sum())
@@ -126,27 +148,27 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     register bands put it into buckets; two documents at the threshold share
     one with a probability of 0.9998.  In every bucket a few members are
     compared with all others that are not yet in their component, then leave
-    it; the number of those grows fourfold in each pass until no bucket holds
+    it; the number of those grows sixteenfold in each pass until no bucket holds
     two components.  So large groups of copies need few comparisons, yet no
     pair in a bucket stays undecided.
     """
+    docs = bound_batches(docs)
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketches = written(texts.mapInArrow(sketch_rows, f"id {id_type}, n_shingles long, digest binary, bands array<long>, sketch binary"), "sketches")
+    sketches = written(texts.mapInArrow(sketch_rows, f"id {id_type}, n_shingles long, digest binary, bands array<long>, bits array<long>"), "sketches")
     able = sketches.filter("n_shingles > 0 AND id IS NOT NULL")
     equal = written(able.groupBy("digest").agg(F.min("id").alias("same")), "equal")
     single = able.join(equal.select("digest", F.col("same").alias("id")), ["digest", "id"], "left_semi")
 
-    placed = single.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    placed = single.select("id", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
     members = written(placed.join(shared, "bucket", "left_semi"), "members")
     involved = written(members.select("id").distinct(), "involved")
-    kept_sketches = written(single.join(involved, "id", "left_semi").select("id", "sketch").dropDuplicates(["id"]), "sketches")
+    traits = written(single.join(involved, "id", "left_semi").select("id", "n_shingles", "bits").dropDuplicates(["id"]), "traits")
     sets = written(texts.join(involved, "id", "left_semi").mapInArrow(set_rows, f"id {id_type}, shingles binary"), "sets")
 
-    least = percent / 100 - ERRORS * (percent / 100 * (1 - percent / 100) / COMPARED) ** 0.5
     pair_type = f"a {id_type}, b {id_type}"
-    labels = involved.select("id", F.col("id").alias("label"))
+    labels = traits.select("id", F.col("id").alias("label"))
     turn = 0
     while True:
         rows = members.join(labels, "id")
@@ -154,22 +176,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         rows = written(rows.join(mixed, "bucket", "left_semi"), "mixed")
         if rows.isEmpty():
             break
-        seat = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(4**turn))
-        chosen = rows.groupBy("bucket", seat.alias("seat")).agg(F.min(F.struct(F.xxhash64("id", F.lit(-turn)), "id", "label", "n_shingles")).alias("p"))
-        chosen = written(chosen.select("bucket", F.col("p.id").alias("other"), F.col("p.label").alias("other_label"), F.col("p.n_shingles").alias("other_n")), "chosen")
-        near = F.least("n_shingles", "other_n") * 100 >= F.greatest("n_shingles", "other_n") * percent
-        first = F.col("id") < F.col("other")
-        pairs = rows.join(chosen, "bucket").filter((F.col("label") != F.col("other_label")) & near).select(
-            F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"),
-            F.when(first, F.col("n_shingles")).otherwise(F.col("other_n")).alias("n_a"),
-            F.when(first, F.col("other_n")).otherwise(F.col("n_shingles")).alias("n_b"),
-        ).distinct()
-        pairs = with_both(pairs, kept_sketches, "sketch", "sketch").mapInArrow(partial(likely_pairs, similarity=least), pair_type)
+        rows = rows.join(traits, "id")
+        seat = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(16**turn))
+        chosen = rows.groupBy("bucket", seat.alias("seat")).agg(F.min(F.struct(F.xxhash64("id", F.lit(-turn)).alias("rank"), "id")).alias("p"))
+        chosen = written(chosen.select("bucket", F.col("p.id").alias("id")), "chosen")
+        others = chosen.join(rows.distinct(), ["bucket", "id"]).select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "label", "n_shingles", "bits")])
+        near = F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent
+        wanted = (rows["bucket"] == others["bucket"]) & (F.col("label") != F.col("other_label")) & near & screen("bits", "other_bits", percent / 100)
+        pairs = rows.join(others, wanted).select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
         links = written(with_both(pairs, sets, "shingles", "set").mapInArrow(partial(linked_pairs, percent=percent), pair_type), "links")
         ends = with_both(links, labels, "label", "label").select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
         moved = connected_components(ends).select(F.col("node").alias("label"), "root")
         labels = written(labels.join(moved, "label", "left").select("id", F.coalesce("root", "label").alias("label")), "labels")
-        members = rows.drop("label").join(chosen.select("bucket", F.col("other").alias("id")), ["bucket", "id"], "left_anti")
+        members = rows.select("bucket", "id").join(chosen, ["bucket", "id"], "left_anti")
         turn += 1
 
     smallest = labels.groupBy("label").agg(F.min("id").alias("component"))
