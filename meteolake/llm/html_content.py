@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.llm.storage import bound_batches
+
 #: Elements whose content is never main text.
 FURNITURE_TAGS = frozenset(
     "head title script style noscript template nav header footer aside form button select option textarea input label fieldset iframe object svg canvas dialog menu map audio video".split()
@@ -170,6 +172,7 @@ def extract_content(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
     marks the content; without any, all tags cost the least.  A null page
     gives an empty text; repeated rows each give their row.
     """
+    pages = bound_batches(pages)
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     sample = rows.filter(F.col("html").contains("<article")).orderBy(F.xxhash64("id", "url"), "id").limit(labelled_pages)
 

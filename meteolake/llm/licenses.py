@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.llm.storage import bound_batches
+
 #: Phrases counted as places of their own, with their labels.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -182,6 +184,7 @@ def scan_licenses(
     permissively (null without any).  A null text counts as empty; repeated
     rows each give their row; other columns of ``docs`` are not read.
     """
+    docs = bound_batches(docs)
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

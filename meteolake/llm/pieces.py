@@ -4,6 +4,7 @@ are combined, after which every chunk is traced back on its own."""
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -15,24 +16,34 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.llm.storage import written
+from meteolake.llm.storage import bound_batches, written
 
 #: Longest text encoded in one go, and characters in each chunk of a longer one.
 CHUNK = 20_000
-_UNIT = re.compile(r" +[^ ]*|[^ ]+")
-_LONG_UNIT, _CACHED = 64, 300_000
+#: Ways to split a text where no piece goes on: between letters and other characters, between words, or nowhere.
+_UNITS = tuple(re.compile(x, re.DOTALL) for x in (r" *(?:[^\W\d_¹²³]+|(?:(?! )[\W\d_¹²³])+)| +", r" +[^ ]*|[^ ]+", r".+"))
+_LONG_UNIT, _CACHED = 64, 200_000
 _NEVER = -1e18
 
 
 class Pieces:
     """A vocabulary with scores.  Characters that no piece covers are encoded
-    as bytes; each costs 10 more than the worst piece."""
+    as bytes; each costs 10 more than the worst piece.
+
+    Models made by merging have merge ranks for scores.  Sums of those mean
+    nothing, so they are read as log-probabilities that fall with the rank by
+    Zipf's law."""
 
     def __init__(self, model: sentencepiece.SentencePieceProcessor) -> None:
         size = range(model.get_piece_size())
         self.bytes_of = [model.id_to_piece(i).replace("▁", " ").encode() for i in size]
         plain = [i for i in size if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        self.score = {self.bytes_of[i].decode(): (model.get_score(i), i) for i in plain}
+        score = {i: model.get_score(i) for i in plain}
+        ranks = sorted((i for i in plain if score[i] > -1e8), key=lambda i: -score[i])
+        if all(score[i] == -rank for rank, i in enumerate(ranks)):
+            mass = math.log(sum(1 / (rank + 3) for rank in range(len(plain))))
+            score = {i: -math.log(3 - max(x, -len(plain))) - mass for i, x in score.items()}
+        self.score = {self.bytes_of[i].decode(): (score[i], i) for i in plain}
         self.byte_id = {}
         for i in size:
             if model.is_byte(i):
@@ -40,17 +51,24 @@ class Pieces:
                 self.byte_id[value], self.bytes_of[i] = i, bytes([value])
         self.longest = max(map(len, self.score))
         self.unknown = min(s for s, _ in self.score.values()) - 10
-        #: Whether no piece goes on from a word into the next, so that words can be encoded one by one.
-        self.by_word = not any(re.search("[^ ] ", piece) for piece in self.score)
+        #: Scores of pieces, and None for what only begins one.
+        self.known: dict[str, float | None] = {piece[:n]: None for piece in self.score for n in range(1, len(piece))}
+        self.known |= {piece: x for piece, (x, _) in self.score.items()}
+        self.units = next(x for x in _UNITS if all(x.match(piece).end() == len(piece) for piece in self.score))
         self.cache: dict[str, bytes] = {}
 
-    def steps(self, text: str, at: int) -> Iterator[tuple[int, float]]:
+    def steps(self, text: str, at: int) -> list[tuple[int, float]]:
         """(end, score) of every piece that can start at ``at``; a single character always can."""
-        single = self.score.get(text[at])
-        yield at + 1, single[0] if single else self.unknown
-        for end in range(at + 2, min(at + self.longest, len(text)) + 1):
-            if found := self.score.get(text[at:end]):
-                yield end, found[0]
+        known, found = self.known, []
+        if known.get(text[at]) is None:
+            found.append((at + 1, self.unknown))
+        for end in range(at + 1, min(at + self.longest, len(text)) + 1):
+            score = known.get(text[at:end], self)
+            if score is self:
+                break
+            if score is not None:
+                found.append((end, score))
+        return found
 
     def ids(self, piece: str) -> list[int]:
         found = self.score.get(piece)
@@ -71,10 +89,8 @@ class Pieces:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text as it stands (no space is put before it)."""
-        if not self.by_word:
-            return np.frombuffer(self.best(text), np.int32)
         cache, parts = self.cache, []
-        for unit in _UNIT.findall(text):
+        for unit in self.units.findall(text):
             ids = cache.get(unit)
             if ids is None:
                 ids = self.best(unit)
@@ -116,12 +132,12 @@ class Pieces:
             beyond = total[length : length + states]
             return np.pad(beyond, (0, states - len(beyond)), constant_values=_NEVER)
 
-        words = [m.start() for m in re.finditer("(?<=[^ ]) ", text[:length])] if self.by_word else []
+        words = [m.start() for m in self.units.finditer(text[:length])][1:]
         if not words:
             for i in range(min(states, length + 1)):
                 matrix[i] = ahead(i)
             return matrix
-        # every path passes the starts of words, so one way in and one way out serve all
+        # every path passes the starts of units, so one way in and one way out serve all
         first, last = words[0], words[-1]
         into = np.full(first + 1, _NEVER)
         into[first] = 0.0
@@ -184,6 +200,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     tenth of their size, meet in one task per text.  Repeated rows each give
     their row; other columns are not read.
     """
+    docs = bound_batches(docs)
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     giant = F.coalesce(F.length("text") > CHUNK, F.lit(False))

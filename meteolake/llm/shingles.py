@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed at a time, so that a worker's arrays stay small; a longer text is hashed alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _U = np.uint64
 _ODD = _U(0x9E3779B97F4A7C15)
