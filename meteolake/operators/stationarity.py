@@ -41,11 +41,11 @@ MACKINNON_C_LARGE_P = (1.7339, 0.93202, -0.12745, -0.010368)
 
 
 def default_max_lag(n: int) -> int:
-    """Schwert's rule floor(12 (n/100)^(1/4)), capped so that at least half
+    """Schwert's rule 12 (n/100)^(1/4), rounded up and capped so that at least half
     the rows remain for the fit; negative means too few rows."""
     if n <= 0:
         return -1
-    return min(int(math.floor(12.0 * (n / 100.0) ** 0.25)), n // 2 - 2)
+    return min(int(math.ceil(12.0 * (n / 100.0) ** 0.25)), n // 2 - 2)
 
 
 def adf_test(df: DataFrame, keys: Sequence[str], order_col: str, value: str) -> DataFrame:
@@ -65,7 +65,7 @@ def adf_test(df: DataFrame, keys: Sequence[str], order_col: str, value: str) ->
     n_max = y.agg(F.max("_n")).first()[0] or 0
     big_l = max(default_max_lag(int(n_max)), 0)
 
-    maxlag = F.least(F.floor(F.lit(12.0) * F.pow(F.col("_n") / F.lit(100.0), F.lit(0.25))).cast("int"), (F.col("_n") / 2).cast("int") - 2)
+    maxlag = F.least(F.ceil(F.lit(12.0) * F.pow(F.col("_n") / F.lit(100.0), F.lit(0.25))).cast("int"), (F.col("_n") / 2).cast("int") - 2)
     lags = [F.lag("_y", i).over(w) for i in range(1, big_l + 3)]
     x = y.select(*keys, "_t", "_n", maxlag.alias("_maxlag"), (F.col("_y") - lags[0]).alias("_dy"), lags[0].alias("_lvl"),
                  *[F.when(F.lit(i) <= maxlag, lags[i - 1] - lags[i]).otherwise(F.lit(0.0)).alias(f"_d{i}") for i in range(1, big_l + 1)])

@@ -493,12 +493,13 @@ def clean_multi_station_table(s: DataFrame, links: DataFrame) -> tuple[DataFrame
     x = row_position(wide, ["target"], "time")
     x = interpolate_linear(x, cols, ["target"], "_pos", limit=3).drop("_pos")
     zero = [c for c in cols if c.split("_")[0] in ("prcp", "snwd", "wpgt")] + ["cldc"]
-    x = x.select(*[F.coalesce(F.col(c), F.lit(0.0)).alias(c) if c in zero else F.col(c) for c in x.columns])
     roles = links.groupBy(F.col("target").alias("_t")).agg(*[F.max((F.col("role") == r).cast("int")).alias(f"_has_{r}") for r in ROLES])
     x = x.join(roles, x["target"] == roles["_t"], "left")
     complete = F.lit(True)
     for c in cols:
         role = next((r for r in ROLES if c.endswith(f"_{r}")), None)
+        if c in zero:  # columns of a role that the target lacks stay null
+            x = x.withColumn(c, F.coalesce(F.col(c), F.when(F.col(f"_has_{role}") == 1, 0.0) if role else F.lit(0.0)))
         ok = F.col(c).isNotNull()
         if role:
             ok = ok | (F.coalesce(F.col(f"_has_{role}"), F.lit(0)) == 0)

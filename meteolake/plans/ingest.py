@@ -4,6 +4,8 @@ restartable stream."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,17 +49,14 @@ def nearest_stations(spark: SparkSession, data_dir: str, k: int = 4) -> DataFram
 
 
 def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the reports in batches of landing month to an initially empty
-    readings table; the latest landed version of each reading wins."""
+    """Apply the reports in batches of landing year to an empty readings
+    table; the latest landed version of each reading wins.  Every run builds
+    a table of its own, so reports that landed since the last run are seen."""
     obs = observations(spark, data_dir)
-    path = job_output(spark, "merge_late_readings", data_dir)
-    table = ReadingsTable(spark, f"{path}/table")
-    month = F.date_format("ingested_at", "yyyyMM").cast("int")
-    batches = [r[0] for r in obs.select(month.alias("m")).distinct().orderBy("m").collect()]
-    done = set(table.committed())
-    for b in batches:
-        if b not in done:
-            table.merge(obs.where(month == b), b)
+    table = ReadingsTable(spark, f"{job_output(spark, 'merge_late_readings', data_dir)}/{uuid.uuid4().hex}")
+    year = F.year("ingested_at")
+    for r in obs.select(year.alias("year")).distinct().orderBy("year").collect():
+        table.merge(obs.where(year == r["year"]))
     return table.readings()
 
 
@@ -68,14 +67,14 @@ def stream_merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     (no watermark bounds the state)."""
     path = job_output(spark, "stream_merge_readings", data_dir)
     table = ReadingsTable(spark, f"{path}/table")
+    # a pattern, since a plain path may only name a folder, and the table may be a single file
     stream = (
         spark.readStream.schema(SCHEMAS["observations"])
-        .option("pathGlobFilter", "observations.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
+        .option("maxFilesPerTrigger", 64)
+        .parquet(f"{data_dir}/observations.parque[t]")
     )
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: table.merge(df, batch_id))
+        stream.writeStream.foreachBatch(lambda df, _: table.merge(df))
         .option("checkpointLocation", f"{path}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -3,6 +3,8 @@ temperature and rain, their scores and explanations."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,12 +31,18 @@ LINEAR_TERMS = ("temp", "temp_lag_1", "temp_lag_2", "rhum", "pres", "wspd")
 RIDGE_TERMS = ("temp_mean", "temp_min", "temp_max", "temp_std", "rhum_mean", "pres_mean", "wspd_mean", "prcp_sum", "pres_last", "doy_sin", "doy_cos")
 
 
+def all_terms(rows: DataFrame, coefs: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """One row per station and term; the coefficient is null for stations without a fit."""
+    full = rows.select("station").distinct().withColumn("term", F.explode(F.array(*map(F.lit, ["intercept", *terms]))))
+    return full.join(coefs.select("station", "term", "coef"), ["station", "term"], "left")
+
+
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-station least squares of tomorrow's temperature on today's
     readings and two lags, fitted on all but the last 365 rows."""
     d = X.daily_lag_feature_table(daily(spark, data_dir)).withColumn("split", last_rows_split(["station"], "date", 365))
     coefs = least_squares(d.where(F.col("split") == "train"), ["station"], LINEAR_TERMS, "target")
-    return coefs.select("station", "term", "coef")
+    return all_terms(d, coefs, LINEAR_TERMS)
 
 
 def ridge_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +53,7 @@ def ridge_table(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in RIDGE_TERMS:
         sd = F.stddev_pop(c).over(w)
         z = z.withColumn(c, F.when(sd > 0, (F.col(c) - F.avg(c).over(w)) / sd).otherwise(F.lit(0.0)))
-    return least_squares(z, ["station"], RIDGE_TERMS, "target", alpha=1.0).select("station", "term", "coef")
+    return all_terms(d, least_squares(z, ["station"], RIDGE_TERMS, "target", alpha=1.0), RIDGE_TERMS)
 
 
 def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +71,7 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return r.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select("station", "rank", "term", "coef")
 
 
-FUTURE_TERMS = ("temp", "temp_lag_1", "temp_lag_2", "temp_lag_24", "temp_mean_3h")
+FUTURE_TERMS = ("temp", "temp_lag_1", "temp_lag_2", "temp_lag_24")
 
 
 def forecast_future(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +79,8 @@ def forecast_future(spark: SparkSession, data_dir: str) -> DataFrame:
     to each station's last 24 hours with all features, stamped t + 24 h.
 
     The 3-hour mean is an exact combination of the current value and the two
-    lags, so the coefficients are never unique; the minimum-norm solution is
-    used, whose forecasts equal those of every least-squares solution."""
+    lags, so it adds nothing to the fit and is only required to be there.  A
+    station without a unique fit gives no rows."""
     from meteolake.operators.features import at_offset, full_trailing, with_hour_index
     from meteolake.plans.repair import impute_by_rules
 
@@ -87,10 +95,10 @@ def forecast_future(spark: SparkSession, data_dir: str) -> DataFrame:
         m3.alias("temp_mean_3h"),
         at_offset("temp", 24, keys).alias("target"),
     )
-    coefs = least_squares(x, keys, FUTURE_TERMS, "target", min_norm=True)
+    coefs = least_squares(x.dropna(subset=["temp_mean_3h"]), keys, FUTURE_TERMS, "target")
     ok = coefs.groupBy("station").agg(F.count_if(F.col("coef").isNull()).alias("_nulls")).where("_nulls = 0")
     wide = coefficient_columns(coefs.join(ok, "station", "left_semi"), keys, ["intercept", *FUTURE_TERMS])
-    full = x.dropna(subset=list(FUTURE_TERMS))
+    full = x.dropna(subset=[*FUTURE_TERMS, "temp_mean_3h"])
     w = Window.partitionBy("station").orderBy(F.col("time").desc())
     last = full.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 24)
     out = last.join(wide, "station")
@@ -151,7 +159,7 @@ def boosted_temperature(df: DataFrame, feats, keys=("station", "date", "period")
         train = part.where(F.col("split") != "test")
         gbt = GBTRegressor(
             maxIter=1500, stepSize=0.02, maxDepth=5, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-            labelCol=target, validationIndicatorCol="_val", seed=SEED,
+            labelCol=target, validationIndicatorCol="_val", validationTol=0.0, seed=SEED,
         )
         model = gbt.fit(train)
         models[period] = model
@@ -223,6 +231,17 @@ def _rain_out(pred: DataFrame) -> DataFrame:
     return pred.select("target", "date", F.col("rain_tomorrow").alias("y_true"), positive_probability().alias("prob"))
 
 
+def share_forecast(train: DataFrame, test: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
+    """Forecast for test rows when no model can be trained: the share of rain
+    in the training rows, or 0.5 without any."""
+    share = train.agg(F.avg("label")).first()[0]
+    return test.select(*keys, F.col(label).alias("y_true"), F.lit(0.5 if share is None else float(share)).alias("prob"))
+
+
+def rain_share(a: DataFrame) -> DataFrame:
+    return share_forecast(a.where(F.col("split") == "train"), a.where(F.col("split") == "test"), "rain_tomorrow", ["target", "date"])
+
+
 def boosted_rain_model(a: DataFrame):
     return GBTClassifier(
         maxIter=300, stepSize=0.05, maxDepth=4, subsamplingRate=0.8, featureSubsetStrategy="0.8", lossType="logistic", seed=SEED
@@ -235,9 +254,6 @@ def forest_rain_model(a: DataFrame):
     ).fit(a.where(F.col("split") == "train"))
 
 
-RAIN_OUT_SCHEMA = "target string, date date, y_true int, prob double"
-
-
 def _trainable(a: DataFrame) -> bool:
     """A classifier needs training rows of both classes."""
     r = a.where(F.col("split") == "train").agg(F.countDistinct("label").alias("k")).first()
@@ -247,10 +263,10 @@ def _trainable(a: DataFrame) -> bool:
 def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree probability of rain tomorrow (300 trees, rate 0.05,
     depth 4, sampling 0.8), one model over all targets.  Without training
-    rows of both classes there is no model and no rows."""
+    rows of both classes the training share of rain stands in."""
     a = rain_split(spark, data_dir)
     if not _trainable(a):
-        return spark.createDataFrame([], RAIN_OUT_SCHEMA)
+        return rain_share(a)
     return _rain_out(boosted_rain_model(a).transform(a.where(F.col("split") == "test")))
 
 
@@ -259,7 +275,7 @@ def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     leaves of 10 or more, square-root feature sampling)."""
     a = rain_split(spark, data_dir)
     if not _trainable(a):
-        return spark.createDataFrame([], RAIN_OUT_SCHEMA)
+        return rain_share(a)
     return _rain_out(forest_rain_model(a).transform(a.where(F.col("split") == "test")))
 
 
@@ -276,7 +292,7 @@ def adaboost_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     0.05, leaves of 10 or more."""
     a = rain_split(spark, data_dir)
     if not _trainable(a):
-        return spark.createDataFrame([], RAIN_OUT_SCHEMA)
+        return rain_share(a)
     return adaboost_table(a)
 
 
@@ -292,13 +308,13 @@ def weighted_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     a = assemble(d, NEXT_HOUR_TERMS).withColumn("label", F.col("rain_next_hour").cast("double"))
     fit = a.where(F.col("split") == "fit")
     if fit.agg(F.countDistinct("label").alias("k")).first()["k"] != 2:
-        return spark.createDataFrame([], "target string, time timestamp_ntz, y_true int, prob double")
+        return share_forecast(fit, a.where(F.col("split") == "test"), "rain_next_hour", ["target", "time"])
     counts = fit.agg(F.count_if(F.col("label") == 0).alias("neg"), F.count_if(F.col("label") == 1).alias("pos")).first()
     ratio = (counts["neg"] / counts["pos"]) if counts["pos"] else 1.0
     a = a.withColumn("w", F.when(F.col("label") == 1, F.lit(float(ratio))).otherwise(1.0)).withColumn("_val", F.col("split") == "validation")
     model = GBTClassifier(
         maxIter=1000, stepSize=0.05, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-        weightCol="w", validationIndicatorCol="_val", seed=SEED,
+        weightCol="w", validationIndicatorCol="_val", validationTol=0.0, seed=SEED,
     ).fit(a.where(F.col("split") != "test"))
     p = model.transform(a.where(F.col("split") == "test"))
     return p.select("target", "time", F.col("rain_next_hour").alias("y_true"), positive_probability().alias("prob"))
@@ -313,7 +329,7 @@ def rain_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     a.write.mode("overwrite").parquet(f"{path}/dataset")
     a = spark.read.parquet(f"{path}/dataset")
     if not _trainable(a):
-        return spark.createDataFrame([], "target string, date date, model string, y_true int, prob double")
+        return rain_share(a).withColumn("model", F.explode(F.array(*map(F.lit, ("boosted", "random_forest", "adaboost"))))).select("target", "date", "model", "y_true", "prob")
     test = a.where(F.col("split") == "test")
     gbt, forest = boosted_rain_model(a), forest_rain_model(a)
     parts = [

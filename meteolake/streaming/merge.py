@@ -12,14 +12,16 @@ measures and landing time plus what is needed to merge again exactly:
 Merging is ``max``/``min``/set union, all idempotent, commutative and
 associative: the result does not depend on batch size or order, a batch
 applied twice changes nothing, and a restart simply re-applies the last
-batch.  Each merge writes a new snapshot folder named by the batch id and
-then a commit marker; readers take the newest committed snapshot, so a stop
-mid-write never exposes a half-written table.
+batch.  The table is kept by month of ``time``.  A merge rewrites only the
+months its batch touches, each in a new folder, and then appends to the commit
+log which folder holds them; readers take each month's last committed folder,
+so a stop mid-write never exposes a half-written table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,38 +73,40 @@ def readings_view(state: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
 
 
 class ReadingsTable:
-    """A readings table stored as committed Parquet snapshots in ``root``."""
+    """A readings table stored as Parquet in ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def committed(self) -> list[int]:
-        """Batch ids whose snapshot is complete, from the commit log (a
-        Parquet folder appended to only after a snapshot is written)."""
+    def months(self) -> dict[int, tuple[int, str]]:
+        """Last commit number and folder of each month (yyyyMM) in the table."""
         try:
-            log = self.spark.read.parquet(f"{self.root}/_commits")
+            log = self.spark.read.parquet(f"{self.root}/commits")
         except AnalysisException:
-            return []
-        return sorted({r[0] for r in log.select("batch_id").distinct().collect()})
-
-    def state(self) -> DataFrame | None:
-        ids = self.committed()
-        if not ids:
-            return None
-        return self.spark.read.parquet(f"{self.root}/snapshot={ids[-1]}")
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch; re-applying the same batch id after a stop
-        rewrites the same snapshot."""
-        ids = [i for i in self.committed() if i < batch_id]
-        new = batch_state(batch)
-        if ids:
-            prev = self.spark.read.parquet(f"{self.root}/snapshot={ids[-1]}")
-            new = combine(prev, new)
-        new.write.mode("overwrite").parquet(f"{self.root}/snapshot={batch_id}")
-        marker = self.spark.createDataFrame([(int(batch_id),)], "batch_id long")
-        marker.write.mode("append").parquet(f"{self.root}/_commits")
+            return {}
+        last = log.groupBy("month").agg(F.max(F.struct("commit", "folder")).alias("last")).collect()
+        return {r["month"]: (r["last"]["commit"], r["last"]["folder"]) for r in last}
+
+    def state(self, months: Collection[int] | None = None) -> DataFrame | None:
+        """Merge state of the given months, or of all."""
+        paths = [f"{self.root}/{folder}/month={m}" for m, (_, folder) in self.months().items() if months is None or m in months]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def merge(self, batch: DataFrame) -> None:
+        """Apply one batch; batches may come in any order and repeatedly."""
+        month = F.date_format("time", "yyyyMM").cast("int")
+        touched = [r["month"] for r in batch.select(month.alias("month")).distinct().collect()]
+        if not touched:
+            return
+        new, before = batch_state(batch), self.state(touched)
+        if before is not None:
+            new = combine(before, new)
+        commit = max((c for c, _ in self.months().values()), default=-1) + 1
+        folder = f"data/{commit:09d}-{uuid.uuid4().hex}"
+        new.withColumn("month", month).write.partitionBy("month").parquet(f"{self.root}/{folder}")
+        log = self.spark.createDataFrame([(commit, m, folder) for m in touched], "commit long, month int, folder string")
+        log.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
     def readings(self) -> DataFrame:
         st = self.state()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.scalars import MEASURES
 from meteolake.operators import metrics as M
+from meteolake.plans.ingest import merge_late_readings, stream_merge_readings
 from meteolake.streaming.merge import ReadingsTable, batch_state, readings_view
 
 
@@ -70,7 +71,21 @@ def test_merge_is_independent_of_batching(spark):
     assert by_key[("B", dt.datetime(2024, 1, 1, 2))][2] is None
     for order in (rows, rows[::-1]):
         table = ReadingsTable(spark, tempfile.mkdtemp(prefix="readings-", dir="/tmp"))
-        for i, chunk in enumerate([order[:3], order[3:5], order[5:]]):
-            table.merge(spark.createDataFrame(chunk, schema), i)
-        table.merge(spark.createDataFrame(order[5:], schema), 2)  # re-applied after a restart
+        for chunk in (order[:3], order[3:5], order[5:]):
+            table.merge(spark.createDataFrame(chunk, schema))
+        table.merge(spark.createDataFrame(order[3:5], schema))  # an older batch again, after a restart
         assert _sorted(table.readings()) == whole
+
+
+def test_merges_see_new_rows_and_folders_of_parts(spark, data_root, tmp_path):
+    observations = spark.read.parquet(f"{data_root}/sf0.001/observations.parquet")
+    path = f"{tmp_path}/observations.parquet"
+    observations.limit(400).repartition(3).write.parquet(path)
+    keys = lambda: observations.sparkSession.read.parquet(path).select("station", "time").distinct().count()
+    assert merge_late_readings(spark, str(tmp_path)).count() == keys()
+    assert stream_merge_readings(spark, str(tmp_path)).count() == keys()
+    # a report of an hour not seen before lands in a month already merged
+    late = observations.limit(1).withColumn("time", F.lit(dt.datetime(2014, 1, 1)).cast("timestamp_ntz"))
+    late.write.mode("append").parquet(path)
+    assert merge_late_readings(spark, str(tmp_path)).count() == keys()
+    assert stream_merge_readings(spark, str(tmp_path)).count() == keys()

@@ -14,7 +14,7 @@ from meteolake.operators.stationarity import adf_test
 
 def _brute_adf(y):
     n = len(y)
-    ml = min(int(math.floor(12 * (n / 100) ** 0.25)), n // 2 - 2)
+    ml = min(int(math.ceil(12 * (n / 100) ** 0.25)), n // 2 - 2)
     dy = np.diff(y)
 
     def design(p, start):
