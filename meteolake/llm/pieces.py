@@ -77,10 +77,20 @@ class Pieces:
     def best(self, text: str) -> bytes:
         """Ids (32-bit) of the best pieces of a text; ties go to the shorter last piece."""
         total, start = [0.0] + [_NEVER] * len(text), [0] * (len(text) + 1)
-        for at in range(len(text)):
-            for end, score in self.steps(text, at):
-                if total[at] + score >= total[end]:
-                    total[end], start[end] = total[at] + score, at
+        known, size = self.known.get, len(text)
+        for at in range(size):  # the loop of steps(), written out for speed
+            here = total[at]
+            for end in range(at + 1, min(at + self.longest, size) + 1):
+                score = known(text[at:end], self)
+                if score is self or score is None:
+                    if end == at + 1:
+                        score = self.unknown
+                    elif score is None:
+                        continue
+                    else:
+                        break
+                if here + score >= total[end]:
+                    total[end], start[end] = here + score, at
         pieces, end = [], len(text)
         while end:
             pieces.append(text[start[end] : end])
