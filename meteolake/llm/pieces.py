@@ -30,9 +30,9 @@ class Pieces:
     """A vocabulary with scores.  Characters that no piece covers are encoded
     as bytes; each costs 10 more than the worst piece.
 
-    Models made by merging have merge ranks for scores.  Sums of those mean
-    nothing, so they are read as log-probabilities that fall with the rank by
-    Zipf's law."""
+    Models made by merging have merge ranks for scores: distinct whole numbers
+    from 0 down.  Sums of those mean nothing, so they are read as
+    log-probabilities that fall with the rank by Zipf's law."""
 
     def __init__(self, model: sentencepiece.SentencePieceProcessor) -> None:
         size = range(model.get_piece_size())
@@ -40,7 +40,7 @@ class Pieces:
         plain = [i for i in size if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         score = {i: model.get_score(i) for i in plain}
         ranks = sorted((i for i in plain if score[i] > -1e8), key=lambda i: -score[i])
-        if all(score[i] == -rank for rank, i in enumerate(ranks)):
+        if ranks and len({score[i] for i in ranks}) == len(ranks) and all(score[i] <= 0 and score[i] % 1 == 0 for i in ranks):
             mass = math.log(sum(1 / (rank + 3) for rank in range(len(plain))))
             score = {i: -math.log(3 - max(x, -len(plain))) - mass for i, x in score.items()}
         self.score = {self.bytes_of[i].decode(): (score[i], i) for i in plain}
