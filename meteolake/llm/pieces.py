@@ -56,6 +56,12 @@ class Pieces:
         self.known |= {piece: x for piece, (x, _) in self.score.items()}
         self.units = next(x for x in _UNITS if all(x.match(piece).end() == len(piece) for piece in self.score))
         self.cache: dict[str, bytes] = {}
+        #: The same prefixes as states: (state, next character) in order, and where each leads; 0 is the empty one.
+        state = {"": 0} | {piece: i for i, piece in enumerate(self.known, 1)}
+        edges = sorted((state[piece[:-1]] << 21 | ord(piece[-1]), i) for piece, i in state.items() if i)
+        self.edges, self.leads = np.array(edges, np.int64).T.copy()
+        self.state_score = np.array([_NEVER, *(_NEVER if x is None else x for x in self.known.values())])
+        self.state_id = np.array([-1, *(self.score[piece][1] if piece in self.score else -1 for piece in self.known)], np.int32)
 
     def steps(self, text: str, at: int) -> list[tuple[int, float]]:
         """(end, score) of every piece that can start at ``at``; a single character always can."""
@@ -97,30 +103,60 @@ class Pieces:
             end = start[end]
         return np.array([i for piece in reversed(pieces) for i in self.ids(piece)], np.int32).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text as it stands (no space is put before it)."""
-        cache, parts = self.cache, []
-        for unit in self.units.findall(text):
-            ids = cache.get(unit)
-            if ids is None:
-                ids = self.best(unit)
-                if len(unit) <= _LONG_UNIT:
-                    if len(cache) >= _CACHED:
-                        cache.clear()
-                    cache[unit] = ids
-            parts.append(ids)
-        return np.frombuffer(b"".join(parts), np.int32)
-
-    def total(self, ids: np.ndarray, text: str) -> float:
-        """Score of an encoding of ``text``."""
-        score, unknown = 0.0, len(text)
-        for i in ids.tolist():
-            piece = self.bytes_of[i]
-            found = self.score.get(piece.decode("utf-8", "replace"))
-            if found and found[1] == i:
-                score += found[0]
-                unknown -= len(piece.decode())
-        return score + unknown * self.unknown
+    def best_each(self, units: list[str]) -> dict[str, bytes]:
+        """``best`` of many short texts at once, position by position over all of them."""
+        single = self.score.keys()
+        found = {x: self.best(x) for x in units if len(x) > _LONG_UNIT or not single >= set(x)}
+        units = sorted((x for x in units if x not in found), key=len, reverse=True)
+        if not units:
+            return found
+        size = np.array([len(x) for x in units])
+        first = np.cumsum(size) - size
+        codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32).astype(np.int64)
+        left = np.repeat(first + size, size) - np.arange(len(codes))
+        states = np.zeros((self.longest + 1, len(codes)), np.int32)  # of the piece of each length from each character
+        at = np.arange(len(codes))
+        for n in range(1, self.longest + 1):
+            at = at[left[at] >= n]
+            key = states[n - 1, at].astype(np.int64) << 21 | codes[at + n - 1]
+            edge = np.minimum(np.searchsorted(self.edges, key), len(self.edges) - 1)
+            known = self.edges[edge] == key
+            at = at[known]
+            states[n, at] = self.leads[edge[known]]
+
+        rows = np.arange(len(units))
+        total = np.full((size[0] + 1, len(units)), _NEVER)
+        total[0] = 0.0
+        length = np.zeros((size[0] + 1, len(units)), np.int32)
+        for start in range(size[0]):
+            for n in range(1, min(self.longest, size[0] - start) + 1):
+                live = rows[: np.searchsorted(-size, -(start + n), "right")]
+                reached = total[start, live] + self.state_score[states[n, first[live] + start]]
+                better = live[reached >= total[start + n, live]]
+                total[start + n, better] = reached[better]
+                length[start + n, better] = n
+
+        ids, count, end = np.zeros((len(units), size[0]), np.int32), np.zeros(len(units), np.int64), size.copy()
+        while len(rows):
+            n = length[end[rows], rows]
+            end[rows] -= n
+            count[rows] += 1
+            ids[rows, -count[rows]] = self.state_id[states[n, first[rows] + end[rows]]]
+            rows = rows[end[rows] > 0]
+        return found | {x: row[-n:].tobytes() for x, row, n in zip(units, ids, count.tolist(), strict=True)}
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text as it stands (no space is put before it)."""
+        split = [self.units.findall(text) for text in texts]
+        seen = set().union(*split)
+        if len(self.cache) + len(seen) > _CACHED:
+            self.cache.clear()
+        self.cache |= self.best_each([x for x in seen if x not in self.cache])
+        ids = [np.frombuffer(b"".join(map(self.cache.__getitem__, units)), np.int32) for units in split]
+        for x in seen:
+            if len(x) > _LONG_UNIT:
+                del self.cache[x]
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")
@@ -128,7 +164,8 @@ class Pieces:
     def transfer(self, text: str, length: int) -> np.ndarray:
         """Max-plus matrix of a chunk of ``length`` characters, which ``text``
         continues by what a piece can reach.  Entry (i, j) is the best score
-        of pieces from character i up to j characters beyond the chunk."""
+        of pieces from character i up to j characters beyond the chunk, less
+        what all paths have in common: only differences choose a path."""
         states = self.longest
         matrix = np.full((states, states), _NEVER)
 
@@ -147,14 +184,13 @@ class Pieces:
             for i in range(min(states, length + 1)):
                 matrix[i] = ahead(i)
             return matrix
-        # every path passes the starts of units, so one way in and one way out serve all
+        # every path passes the starts of units and has the same pieces between the first and the last
         first, last = words[0], words[-1]
         into = np.full(first + 1, _NEVER)
         into[first] = 0.0
         for at in range(first - 1, -1, -1):
             into[at] = max(score + into[end] for end, score in self.steps(text[:first], at))
-        middle = text[first:last]
-        into = into[:states] + self.total(self.encode(middle), middle)
+        into = into[:states]
         matrix[: len(into)] = into[:, None] + ahead(last)
         return matrix
 
@@ -189,7 +225,9 @@ def encode_whole(batches: Iterator[pd.DataFrame], model: bytes) -> Iterator[pd.D
     for batch in batches:
         for at in range(0, len(batch), 1000):
             part = batch.iloc[at : at + 1000].copy()
-            part["tokens"] = [None if x is None else pieces.encode(f" {x}" if x else "") for x in part.pop("text")]
+            texts = part.pop("text")
+            tokens = pieces.encode_all([f" {x}" if x else "" for x in texts])
+            part["tokens"] = pd.Series([None if x is None else ids for x, ids in zip(texts, tokens, strict=True)], part.index, object)
             yield part
 
 
@@ -232,7 +270,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["part"] = [_pieces(model).encode(x.text[x.enter : x.length + x.leave]) for x in batch.itertuples()]
+            batch["part"] = _pieces(model).encode_all([x.text[x.enter : x.length + x.leave] for x in batch.itertuples()])
             yield batch[["row", "nth", "part"]]
 
     links = chunks.mapInPandas(transfers, "row long, nth int, matrix binary").groupBy("row").applyInPandas(link, "row long, nth int, enter int, leave int")

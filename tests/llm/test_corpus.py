@@ -157,6 +157,13 @@ def model():
     return pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+def total(codec, ids, text):
+    """Score of an encoding of ``text``; characters encoded as bytes cost ``unknown`` each."""
+    whole = {i: (score, len(piece)) for piece, (score, i) in codec.score.items()}
+    found = [whole[i] for i in ids.tolist() if i in whole]
+    return sum(score for score, _ in found) + (len(text) - sum(n for _, n in found)) * codec.unknown
+
+
 def test_tokens_round_trip(spark, model):
     texts = [*ODD, " lead  two", "▁ <0x0A> \r\n 漢字 🙂", "x" * 45_000, prose(4, 9000)]
     docs = documents(spark, texts)
@@ -164,8 +171,8 @@ def test_tokens_round_trip(spark, model):
     assert [rows[i].text for i in range(len(texts))] == texts
     codec = pieces._pieces(model)
     for i in (7, 10, 11):  # giant texts score as if encoded in one go
-        whole = codec.encode(f" {texts[i]}")
-        assert codec.total(np.array(rows[i].tokens), texts[i]) == pytest.approx(codec.total(whole, texts[i]))
+        whole = codec.encode_all([f" {texts[i]}"])[0]
+        assert total(codec, np.array(rows[i].tokens), f" {texts[i]}") == pytest.approx(total(codec, whole, f" {texts[i]}"))
 
 
 def test_best_pieces_match_brute_force(model):
@@ -173,5 +180,18 @@ def test_best_pieces_match_brute_force(model):
     for word in (" these", "ationé", "  a"):
         cuts = [[0, *c, len(word)] for n in range(len(word)) for c in itertools.combinations(range(1, len(word)), n)]
         value = lambda cut: sum(codec.score.get(word[a:b], (codec.unknown if b - a == 1 else -1e9,))[0] for a, b in zip(cut, cut[1:]))
-        assert codec.total(np.frombuffer(codec.best(word), np.int32), word) == pytest.approx(max(map(value, cuts)))
-    assert re.sub(r"\s", "", codec.decode(codec.encode("a b"))) == "ab"
+        assert total(codec, np.frombuffer(codec.best(word), np.int32), word) == pytest.approx(max(map(value, cuts)))
+    assert re.sub(r"\s", "", codec.decode(codec.encode_all(["a b"])[0])) == "ab"
+
+
+def test_pieces_of_many_texts_match_those_of_each(model):
+    codec = pieces._pieces(model)
+    texts = [*{*prose(6, 400).split(), "\n", "é🙂", "    a", "漢字", "\ud800", "x" * 70, "a"}]
+    assert codec.best_each(texts) == {x: codec.best(x) for x in texts}
+    assert codec.best_each([]) == {}
+
+
+def test_merge_ranks_are_read_as_probabilities(model):
+    codec = pieces._pieces(model)
+    assert sum(np.exp(score) for score, _ in codec.score.values()) == pytest.approx(1, abs=0.2)
+    assert [codec.bytes_of[i] for i in codec.encode_all([" these words"])[0]] == [b" these", b" words"]
