@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -28,8 +29,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def job_output(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Stable output folder of a job for one input folder, so a rerun or a
-    restart overwrites rather than duplicates."""
+def job_output(spark: SparkSession, job: str) -> str:
+    """New output folder for one run of a job: a run neither changes nor removes
+    what an earlier one wrote, and tables read from there stay readable."""
+    return f"{checkpoint_root(spark)}/meteolake/{job}/{uuid.uuid4().hex}"
+
+
+def stream_output(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Output folder of a stream over one input folder, the same in every run,
+    so that a restart resumes."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/meteolake/{job}/{digest}"

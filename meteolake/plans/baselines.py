@@ -121,10 +121,10 @@ def temperature_baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFr
 def temperature_baselines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline job: forecasts of every baseline and their scores per
     station, model and period, both written as Parquet."""
-    path = job_output(spark, "temperature_baselines_report", data_dir)
-    temperature_baseline_forecasts(spark, data_dir).write.mode("overwrite").parquet(f"{path}/forecasts")
+    path = job_output(spark, "temperature_baselines_report")
+    temperature_baseline_forecasts(spark, data_dir).write.parquet(f"{path}/forecasts")
     f = spark.read.parquet(f"{path}/forecasts")
-    regression_scores(f, ["station", "model", "period"]).write.mode("overwrite").parquet(f"{path}/metrics")
+    regression_scores(f, ["station", "model", "period"]).write.parquet(f"{path}/metrics")
     return spark.read.parquet(f"{path}/metrics")
 
 

@@ -55,8 +55,8 @@ def day_night_target_table(s: DataFrame) -> DataFrame:
 def day_night_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-night target table, written as Parquet and read back."""
     t = day_night_target_table(series(spark, data_dir))
-    path = job_output(spark, "day_night_targets", data_dir)
-    t.write.mode("overwrite").parquet(path)
+    path = job_output(spark, "day_night_targets")
+    t.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -479,9 +479,9 @@ def clean_station_table(s: DataFrame) -> DataFrame:
 def clean_station_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-station model file, written partitioned by station."""
     t = clean_station_table(series(spark, data_dir))
-    path = job_output(spark, "clean_station_export", data_dir)
-    t.write.mode("overwrite").partitionBy("station").parquet(path)
-    return spark.read.parquet(path).select(*t.columns)
+    path = job_output(spark, "clean_station_export")
+    t.write.partitionBy("station").parquet(path)
+    return spark.read.schema(t.schema).parquet(path).select(*t.columns)
 
 
 MULTI_MEASURES = ("temp", "rhum", "prcp", "snwd", "wdir", "wspd", "wpgt", "pres", "cldc")
@@ -515,9 +515,9 @@ def clean_multi_station_export(spark: SparkSession, data_dir: str) -> DataFrame:
     measures zero-filled and incomplete rows dropped; written with a report
     of the dropped rows."""
     kept, report = clean_multi_station_table(series(spark, data_dir), station_links(spark, data_dir))
-    path = job_output(spark, "clean_multi_station_export", data_dir)
-    kept.write.mode("overwrite").parquet(f"{path}/table")
-    report.write.mode("overwrite").parquet(f"{path}/dropped_rows")
+    path = job_output(spark, "clean_multi_station_export")
+    kept.write.parquet(f"{path}/table")
+    report.write.parquet(f"{path}/dropped_rows")
     return spark.read.parquet(f"{path}/table")
 
 
@@ -527,11 +527,11 @@ def build_combined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from meteolake.operators import quality
     from meteolake.plans.inputs import MODEL_START, ts
 
-    path = job_output(spark, "build_combined_table", data_dir)
+    path = job_output(spark, "build_combined_table")
     before = series(spark, data_dir).where(F.col("time") >= ts(MODEL_START))
     # The repaired grid feeds two reports and the combined table: it is
     # written once and read back rather than re-derived three times.
-    filled_grid(spark, data_dir).write.mode("overwrite").parquet(f"{path}/repaired_grid")
+    filled_grid(spark, data_dir).write.parquet(f"{path}/repaired_grid")
     after = spark.read.parquet(f"{path}/repaired_grid")
     measures = [c for c in after.columns if c not in ("station", "time")]
     reports = [
@@ -541,9 +541,9 @@ def build_combined_table(spark: SparkSession, data_dir: str) -> DataFrame:
         ("nulls_after", quality.null_profile(after, ["station"], measures)),
     ]
     for name, df in reports:
-        df.write.mode("overwrite").parquet(f"{path}/{name}")
+        df.write.parquet(f"{path}/{name}")
     wide = combined(spark, data_dir, grid=after)
-    wide.write.mode("overwrite").parquet(f"{path}/combined")
+    wide.write.parquet(f"{path}/combined")
     table = spark.read.parquet(f"{path}/combined")
-    rain_era(table).write.mode("overwrite").parquet(f"{path}/combined_rain")
+    rain_era(table).write.parquet(f"{path}/combined_rain")
     return table

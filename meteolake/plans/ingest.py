@@ -4,12 +4,10 @@ restartable stream."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.config import job_output
+from meteolake.config import job_output, stream_output
 from meteolake.operators.spatial import nearest
 from meteolake.sources.landed import parse_landed_lines
 from meteolake.sources.tables import SCHEMAS, observations, read_table
@@ -18,20 +16,15 @@ from meteolake.streaming.merge import ReadingsTable
 
 def ingest_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse landed CSV lines into typed readings and a quarantine; write the
-    readings partitioned by station.  Outputs are overwritten per run (only
-    the partitions present in the run), so a restart writes no duplicates."""
+    readings partitioned by station.  Every run writes folders of its own, so a
+    restart writes no duplicates.  Rows are brought together by station, and a
+    station with very many is split over tasks."""
     lines = read_table(spark, data_dir, "landed_lines")
     readings, quarantine = parse_landed_lines(lines)
-    path = job_output(spark, "ingest_station_files", data_dir)
-    quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
-    (
-        readings.repartition("station")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("station")
-        .parquet(f"{path}/readings")
-    )
-    out = spark.read.parquet(f"{path}/readings")
+    path = job_output(spark, "ingest_station_files")
+    quarantine.write.parquet(f"{path}/quarantine")
+    readings.hint("rebalance", "station").write.partitionBy("station").parquet(f"{path}/readings")
+    out = spark.read.schema(readings.schema).parquet(f"{path}/readings")
     return out.select(*readings.columns)
 
 
@@ -53,7 +46,7 @@ def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     table; the latest landed version of each reading wins.  Every run builds
     a table of its own, so reports that landed since the last run are seen."""
     obs = observations(spark, data_dir)
-    table = ReadingsTable(spark, f"{job_output(spark, 'merge_late_readings', data_dir)}/{uuid.uuid4().hex}")
+    table = ReadingsTable(spark, job_output(spark, "merge_late_readings"))
     year = F.year("ingested_at")
     for r in obs.select(year.alias("year")).distinct().orderBy("year").collect():
         table.merge(obs.where(year == r["year"]))
@@ -65,7 +58,7 @@ def stream_merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     readings table.  Progress is checkpointed, so a restart resumes where
     the last committed batch ended; late rows are applied, never dropped
     (no watermark bounds the state)."""
-    path = job_output(spark, "stream_merge_readings", data_dir)
+    path = stream_output(spark, "stream_merge_readings", data_dir)
     table = ReadingsTable(spark, f"{path}/table")
     # a pattern, since a plain path may only name a folder, and the table may be a single file
     stream = (

@@ -193,7 +193,7 @@ def temperature_boosted_day_night(spark: SparkSession, data_dir: str) -> DataFra
     """The boosted temperature job over the snapshot, lag and spatial
     feature sets: feature tables, forecasts, metrics and importances are
     written; the forecasts are returned."""
-    path = job_output(spark, "temperature_boosted_day_night", data_dir)
+    path = job_output(spark, "temperature_boosted_day_night")
     g = filled_grid(spark, data_dir)
     sets = {
         "snapshot": X.snapshot_feature_table(g),
@@ -202,17 +202,17 @@ def temperature_boosted_day_night(spark: SparkSession, data_dir: str) -> DataFra
     }
     out = None
     for name, table in sets.items():
-        table.write.mode("overwrite").parquet(f"{path}/features/{name}")
+        table.write.parquet(f"{path}/features/{name}")
         t = spark.read.parquet(f"{path}/features/{name}")
         feats = [c for c in t.columns if c not in ("station", "date", "period", "target")]
         preds, models = boosted_temperature(t, feats)
-        _importances(spark, models, feats).write.mode("overwrite").parquet(f"{path}/importances/{name}")
+        _importances(spark, models, feats).write.parquet(f"{path}/importances/{name}")
         preds = preds.withColumn("feature_set", F.lit(name))
         out = preds if out is None else out.unionByName(preds)
     cols = ["feature_set", "station", "date", "period", "y_true", "y_pred"]
-    out.select(*cols).write.mode("overwrite").parquet(f"{path}/forecasts")
+    out.select(*cols).write.parquet(f"{path}/forecasts")
     f = spark.read.parquet(f"{path}/forecasts")
-    M.regression_scores(f, ["feature_set", "station", "period"]).write.mode("overwrite").parquet(f"{path}/metrics")
+    M.regression_scores(f, ["feature_set", "station", "period"]).write.parquet(f"{path}/metrics")
     return f
 
 
@@ -324,9 +324,9 @@ def rain_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain job: three ensembles on the daily rain features, with
     confusion counts, classification report, ROC area, threshold sweep and
     permutation importances written beside the probabilities."""
-    path = job_output(spark, "rain_classification_report", data_dir)
+    path = job_output(spark, "rain_classification_report")
     a = rain_split(spark, data_dir)
-    a.write.mode("overwrite").parquet(f"{path}/dataset")
+    a.write.parquet(f"{path}/dataset")
     a = spark.read.parquet(f"{path}/dataset")
     if not _trainable(a):
         return rain_share(a).withColumn("model", F.explode(F.array(*map(F.lit, ("boosted", "random_forest", "adaboost"))))).select("target", "date", "model", "y_true", "prob")
@@ -338,15 +338,15 @@ def rain_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
         adaboost_table(a).withColumn("model", F.lit("adaboost")),
     ]
     probs = parts[0].unionByName(parts[1]).unionByName(parts[2]).select("target", "date", "model", "y_true", "prob")
-    probs.write.mode("overwrite").parquet(f"{path}/probabilities")
+    probs.write.parquet(f"{path}/probabilities")
     probs = spark.read.parquet(f"{path}/probabilities")
     counts = M.confusion_counts(probs, ["model", "target"], "prob")
-    counts.write.mode("overwrite").parquet(f"{path}/confusion")
-    M.classification_report(counts, ["model", "target"]).write.mode("overwrite").parquet(f"{path}/report")
-    M.roc_auc(probs, ["model", "target"], "prob").write.mode("overwrite").parquet(f"{path}/roc_auc")
-    M.threshold_sweep(probs, ["model", "target"], "prob").write.mode("overwrite").parquet(f"{path}/threshold_sweep")
+    counts.write.parquet(f"{path}/confusion")
+    M.classification_report(counts, ["model", "target"]).write.parquet(f"{path}/report")
+    M.roc_auc(probs, ["model", "target"], "prob").write.parquet(f"{path}/roc_auc")
+    M.threshold_sweep(probs, ["model", "target"], "prob").write.parquet(f"{path}/threshold_sweep")
     perm = permutation_scores(test, {"boosted": gbt, "random_forest": forest})
-    perm.write.mode("overwrite").parquet(f"{path}/permutation_importance")
+    perm.write.parquet(f"{path}/permutation_importance")
     return probs
 
 

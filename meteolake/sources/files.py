@@ -41,9 +41,9 @@ def read_stations(spark: SparkSession, files: Mapping[str, str], time: str = "ti
 
 
 def write_series_csv(df: DataFrame, path: str, partition_by: str | None = "station") -> None:
-    """Write a table as headed CSV, one folder per station by default;
-    rewriting replaces the folder."""
-    w = df.write.mode("overwrite").option("header", True)
+    """Write a table as headed CSV, one folder per station by default.
+    ``path`` must not exist yet."""
+    w = df.write.option("header", True)
     if partition_by:
         w = w.partitionBy(partition_by)
     w.csv(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meteolake.operators import metrics as M
 from meteolake.operators.models import least_squares
 from meteolake.operators.seasonal import SeasonalOrder, fit_seasonal
+from meteolake.plans.seasonal import one_step_forecasts
 
 
 def test_least_squares_matches_numpy(spark):
@@ -78,6 +79,19 @@ def test_seasonal_fit_recovers_planted_coefficients(spark):
     assert all(r["rmse"] < 0.6 for r in rmse)
 
 
+def test_station_without_a_fit_still_gets_forecasts(spark):
+    rng = np.random.default_rng(3)
+    start = dt.datetime(2020, 1, 1)
+    long = [("long", start + dt.timedelta(hours=3 * i), float(v), float(10 + v), i < 250) for i, v in enumerate(rng.normal(size=300))]
+    new = [("new", start + dt.timedelta(hours=3 * i), 0.0, v, False) for i, v in enumerate((4.0, 6.0, 5.0))]
+    df = spark.createDataFrame(long + new, "station string, t timestamp_ntz, x double, temp double, _train boolean")
+    _, scored = fit_seasonal(df, ["station"], "t", "temp", ["x"], SeasonalOrder(p=1, q=0))
+    rows = one_step_forecasts(scored, "t").orderBy("t").collect()
+    mean = np.mean([r[3] for r in long[:250]])
+    assert [r.y_pred for r in rows if r.station == "new"] == pytest.approx([mean, 4.0, 6.0])
+    assert sum(r.station == "long" for r in rows) == 50
+
+
 def test_regression_scores_match_direct(spark):
     rows = [("a", 1.0, 1.5), ("a", 2.0, 1.0), ("a", 3.0, 3.5), ("a", 4.0, 4.0), ("b", 0.0, 0.0), ("b", 2.0, 1.0)]
     # Odd row: a missing forecast.
