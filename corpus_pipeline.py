@@ -24,8 +24,9 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return docs.join(near_duplicates(docs).filter("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies, which share at least 80%
+    of their shingles."""
+    return docs.join(near_duplicates(docs, percent=80).filter("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from meteolake.llm.graph import connected_components
 from meteolake.llm.shingles import mix, shingle_sets
 from meteolake.llm.storage import bound_batches, written
 
-BANDS, ROWS = 40, 10
+#: Bands of registers, and the chance that two documents at the threshold share none of them.
+BANDS, MISSED = 40, 2e-4
 REGISTERS = 1024
 #: Base and rate of the registers' scale, and the largest register value.
 BASE, RATE, TOP = 1.001, 20.0, 65535
@@ -27,7 +28,17 @@ ERRORS = 4.5
 _WORDS = REGISTERS // 64
 
 _FACTORS = (mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-_BAND_FACTORS = mix(np.arange(1001, 1001 + BANDS * ROWS, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
+_MOST_ROWS = REGISTERS // BANDS
+_BAND_FACTORS = mix(np.arange(1001, 1001 + BANDS * _MOST_ROWS, dtype=np.uint64)).reshape(BANDS, _MOST_ROWS) | np.uint64(1)
+
+
+def rows_per_band(percent: int) -> int:
+    """The most registers in a band with which two documents whose similarity
+    is ``percent`` share no band with a probability of at most ``MISSED``."""
+    rows = _MOST_ROWS
+    while rows > 1 and (1 - (percent / 100) ** rows) ** BANDS > MISSED:
+        rows -= 1
+    return rows
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -51,9 +62,9 @@ def list_column(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *parts])))
 
 
-def sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sketch_rows(batches: Iterator[pa.RecordBatch], band_rows: int) -> Iterator[pa.RecordBatch]:
     """(id, text) to (id, size of the shingle set, its digest, band keys, low bits of the registers)."""
-    nothing = np.zeros(0, np.int64)
+    nothing, factors = np.zeros(0, np.int64), _BAND_FACTORS[:, :band_rows]
     for batch in batches:
         for at in range(0, len(batch), 2000):
             part = batch.slice(at, 2000)
@@ -63,8 +74,8 @@ def sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
                 if len(shingles):
                     sketch = registers(shingles)
-                    rows = sketch[: BANDS * ROWS].reshape(BANDS, ROWS).astype(np.uint64)
-                    bands.append(mix((rows * _BAND_FACTORS).sum(axis=1) + _BAND_FACTORS[:, 0]).view(np.int64))
+                    rows = sketch[: BANDS * band_rows].reshape(BANDS, band_rows).astype(np.uint64)
+                    bands.append(mix((rows * factors).sum(axis=1) + factors[:, 0]).view(np.int64))
                     bits.append(low_bits(sketch))
                 else:
                     bands.append(nothing)
@@ -145,8 +156,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     with nothing and kept.
 
     Equal sets are joined first and only one document of each goes on.  Its
-    register bands put it into buckets; two documents at the threshold share
-    one with a probability of 0.9998.  In every bucket a few members are
+    register bands put it into buckets; two documents at a threshold of 20% or
+    more share one with a probability of at least 0.9998.  In every bucket a few members are
     compared with all others that are not yet in their component, then leave
     it; the number of those grows sixteenfold in each pass until no bucket holds
     two components.  So large groups of copies need few comparisons, yet no
@@ -155,7 +166,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     docs = bound_batches(docs)
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketches = written(texts.mapInArrow(sketch_rows, f"id {id_type}, n_shingles long, digest binary, bands array<long>, bits array<long>"), "sketches")
+    sketches = written(texts.mapInArrow(partial(sketch_rows, band_rows=rows_per_band(percent)), f"id {id_type}, n_shingles long, digest binary, bands array<long>, bits array<long>"), "sketches")
     able = sketches.filter("n_shingles > 0 AND id IS NOT NULL")
     equal = written(able.groupBy("digest").agg(F.min("id").alias("same")), "equal")
     single = able.join(equal.select("digest", F.col("same").alias("id")), ["digest", "id"], "left_semi")

@@ -10,11 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meteolake.llm import html_content, languages, licenses, line_quality, pieces, urls
 from meteolake.llm.decontamination import find_leaks
 from meteolake.llm.disclosure import find_personal_data, identifiers, remove_personal_data
 from meteolake.llm.graph import connected_components
-from meteolake.llm.near_duplicates import near_duplicates
+from meteolake.llm.near_duplicates import BANDS, near_duplicates, rows_per_band
 from meteolake.llm.sharding import assign_shards, schedule
 
 ODD = [None, "", " \n\t ", "one", "a b c d", "é" * 3, "\x00 #", "word " * 30_000]
@@ -55,6 +56,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_corpus_keeps_one_of_copies_that_share_four_fifths(spark):
+    texts = []
+    for seed in range(20):
+        words = prose(seed, 200).split()
+        texts += [" ".join(words), " ".join(words[:-18] + prose(seed + 100, 18).split())]  # 178 of 214 shingles: 0.83
+        texts.append(" ".join(words[:-60] + prose(seed + 200, 60).split()))  # 0.53
+    kept = corpus_pipeline.drop_copies(spark, documents(spark, texts), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(60) if i % 3 != 1]
+    assert all((1 - (p / 100) ** rows_per_band(p)) ** BANDS <= 2e-4 for p in range(20, 101))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert connected_components(edges).select("root").distinct().count() == 1
