@@ -60,21 +60,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     within ``RADIUS`` bits, whichever item laid it; shingles then decide.
 
     Texts or items that are null or have fewer than five words match nothing.
-    Rows that repeat an id count as one document; rows without id are left out.
+    Rows that repeat an id count as one document, whose different texts are
+    searched apart; rows without id are left out.
     """
-    texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = texts.withColumn("version", F.xxhash64("text"))
+    source = ["id", "version"]
     item_rows = with_shingles(items.filter("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").dropDuplicates(["item_id"]))
     placed = written(item_rows.select("item_id", F.size("shingles").alias("size"), F.posexplode("shingles").alias("at", "shingle")), "items")
     item_shingles = placed.groupBy("item_id", "shingle").agg(F.count("*").alias("weight"))
     item_prints = fingerprints(item_shingles, ["item_id"])
 
     seeds = placed.select("shingle", "at", "size").distinct()
-    hits = with_shingles(texts.filter("text IS NOT NULL")).select("id", F.posexplode("shingles").alias("place", "shingle")).join(seeds, "shingle")
-    windows = written(hits.select("id", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "size").distinct(), "windows")
+    hits = with_shingles(texts).select(*source, F.posexplode("shingles").alias("place", "shingle")).join(seeds, "shingle")
+    windows = written(hits.select(*source, F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "size").distinct(), "windows")
 
-    touched = texts.join(windows.select("id").distinct(), "id", "left_semi")
-    laid = with_shingles(touched).join(windows, "id").select("id", "start", "size", F.explode(F.slice("shingles", F.col("start") + 1, F.col("size"))).alias("shingle"))
-    window = ["id", "start", "size"]
+    touched = texts.join(windows.select(*source).distinct(), source, "left_semi").dropDuplicates(source)
+    laid = with_shingles(touched).join(windows, source).select(*source, "start", "size", F.explode(F.slice("shingles", F.col("start") + 1, F.col("size"))).alias("shingle"))
+    window = [*source, "start", "size"]
     laid = written(laid.groupBy(*window, "shingle").agg(F.count("*").alias("weight")), "laid")
 
     ours = by_block(fingerprints(laid, window), [0]).alias("w")

@@ -81,6 +81,16 @@ def test_leaks_are_found_in_place(spark):
     assert got[8, 0].first_shingle == 120 and got[8, 0].similarity == 1.0
 
 
+def test_leaks_in_repeated_rows(spark):
+    items = [prose(900 + i, 30) for i in range(2)]
+    held = [f"{prose(i)} {item} {prose(i + 10)}" for i, item in enumerate(items)]
+    half = " ".join(items[1].split()[:15])
+    rows = [(1, held[0]), (1, held[0]), (2, held[0]), (2, held[1]), (2, prose(5)), (3, half), (3, half)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(1, 0, 1.0), (2, 0, 1.0), (2, 1, 1.0)]
+
+
 def test_identifiers_match_their_patterns():
     text = "write a.b@mail.example.com or x@y, 10.0.0.300 10.1.2.3.4.5.6.7 +1 (017) 555-7713 card 4539 1488 0343 6467 and @none.org"
     kinds = [(k, text[a:b]) for a, k, b in identifiers(text)]
