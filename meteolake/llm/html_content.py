@@ -31,6 +31,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
+#: Tags whose id, inside an article, is a link target named after their text.
+_ANCHORED = frozenset("section h1 h2 h3 h4 h5 h6".split())
 #: Tags that end an open paragraph.
 _END_PARAGRAPH = frozenset(
     "address article blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul aside".split()
@@ -42,23 +44,26 @@ _MARKUP = re.compile(
     r"|<[!?/A-Za-z][^<>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_MARK = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _LETTERS = re.compile(r"[a-z]+")
 
 WORD_SCORE = 1.0
 LEAST_TAG_COST, MOST_TAG_COST = 0.001, 20.0
 
 
-def is_furniture(tag: str, attributes: str) -> bool:
-    """Whether an element is page furniture by its tag, class, id or role."""
+def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is page furniture by its tag, class, id or role, or
+    hidden.  In an article the id of a section or heading doesn't tell."""
     if tag in FURNITURE_TAGS:
         return True
     if not attributes or tag in ("body", "html", "main", "article"):
         return False
-    for name, *values in _MARK.findall(attributes):
+    for name, *values in _ATTRIBUTE.findall(attributes):
         value, name = "".join(values).lower(), name.lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True
+        if name == "id" and in_article and tag in _ANCHORED:
+            continue
         if name in ("class", "id", "role") and not FURNITURE_WORDS.isdisjoint(_LETTERS.findall(value)):
             return True
     return False
@@ -98,7 +103,7 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
             yield f"<{tag}", ""
         if tag not in VOID_TAGS and not m[4].endswith("/"):
             open_tags.append(tag)
-            if not hidden_at and is_furniture(tag, m[4]):
+            if not hidden_at and is_furniture(tag, m[4], "article" in open_tags or "main" in open_tags):
                 hidden_at = len(open_tags)
     if not hidden_at and at < len(page):
         yield "text", page[at:]

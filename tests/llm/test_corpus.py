@@ -152,6 +152,13 @@ def test_page_text():
     assert sum(scores[start:end]) == pytest.approx(best)
 
 
+def test_harmless_attributes_hide_nothing():
+    page = """<body><article><h1 id="search-results">Head</h1><div style="overflow:hidden" data-id="ad"><p>See <a href="/hidden-gems">gems</a></p></div>
+    <section id="discussion"><p>Talk</p></section><p title='class="ad"'>End</p><div id="comments">First!</div><p hidden>No</p><p aria-hidden=true>No</p></article>
+    <section id="related"><p>Other</p></section></body>"""
+    assert html_content.main_text(page, {}) == "Head See gems Talk End"
+
+
 def test_line_labels():
     good = [line_quality.measure("\n".join([prose(i, 12), prose(i + 500, 9)])).features for i in range(30)]
     bad = [line_quality.measure("\n".join(["BUY!! NOW!! $$$ ***"] * 3)).features for _ in range(30)]
