@@ -99,11 +99,14 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
             close("p")
         elif tag == "li" and next((x for x in reversed(open_tags) if x in ("ul", "ol", "li")), "") == "li":
             close("li")
-        if not hidden_at:
+        skipped = not hidden_at and is_furniture(tag, m[4], "article" in open_tags or "main" in open_tags)
+        if skipped and tag not in INLINE_TAGS:
+            yield "text", " "  # words on its two sides stay apart
+        elif not skipped and not hidden_at:
             yield f"<{tag}", ""
         if tag not in VOID_TAGS and not m[4].endswith("/"):
             open_tags.append(tag)
-            if not hidden_at and is_furniture(tag, m[4], "article" in open_tags or "main" in open_tags):
+            if skipped:
                 hidden_at = len(open_tags)
     if not hidden_at and at < len(page):
         yield "text", page[at:]

@@ -159,6 +159,14 @@ def test_harmless_attributes_hide_nothing():
     assert html_content.main_text(page, {}) == "Head See gems Talk End"
 
 
+def test_adverts_neither_teach_costs_nor_split_an_article():
+    advert = '<div class="ad"><p>Buy</p></div>'
+    labelled = [f"<html><body>{advert * 3}<article><h1>Head</h1><p>{prose(i)}</p></article>{advert}</body></html>" for i in range(30)]
+    costs = html_content.tag_costs(html_content.count_tags(labelled))
+    page = f"<html><body><article><h1>Ten words</h1><div><p>{prose(40)}</p></div>{advert}<p>The end</p>one{advert}two</article></body></html>"
+    assert html_content.main_text(page, costs) == f"Ten words {prose(40)} The end one two"
+
+
 def test_line_labels():
     good = [line_quality.measure("\n".join([prose(i, 12), prose(i + 500, 9)])).features for i in range(30)]
     bad = [line_quality.measure("\n".join(["BUY!! NOW!! $$$ ***"] * 3)).features for _ in range(30)]
