@@ -17,8 +17,10 @@ from meteolake.llm.storage import bound_batches, written
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Words on each side of an identifier that count as its context.
 CONTEXT = 8
-#: Different contexts in which a term must stand beside an identifier, and the share of the identifier's information it may disclose.
-LEAST_CONTEXTS, MOST_DISCLOSED = 3, 0.8
+#: Share of an identifier's information that a term may disclose.
+MOST_DISCLOSED = 0.8
+#: Documents' worth of doubt in what a term's own documents say about it.
+DOUBT = 1.0
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -27,6 +29,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _WORD = re.compile(r"[^\W\d_]{3,}")
+#: What stands between such words, for Spark's expressions.
+_GAP = r"[^\p{L}\p{Nl}\p{No}]+"
 
 
 def luhn(digits: str) -> bool:
@@ -60,13 +64,15 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def contexts(text: str) -> Iterator[tuple[str, str, set[str]]]:
-    """(identifier, its context, the context's terms) for each identifier."""
+def contexts(text: str) -> dict[str, set[str]]:
+    """The terms beside each identifier of a text."""
+    found: dict[str, set[str]] = {}
     for start, kind, end in identifiers(text):
         before = _WORD.findall(text[max(0, start - 40 * CONTEXT) : start].lower())[-CONTEXT:]
         after = _WORD.findall(text[end : end + 40 * CONTEXT].lower())[:CONTEXT]
         value = text[start:end].lower() if kind == 0 else _NOT_DIGIT.sub("", text[start:end])
-        yield f"{KINDS[kind]}:{value}", hashlib.md5(" ".join([*before, "|", *after]).encode()).hexdigest(), {*before, *after}
+        found.setdefault(f"{KINDS[kind]}:{value}", set()).update(before, after)
+    return found
 
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
@@ -76,33 +82,39 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     An identifier e seen in a share p(e) of all documents holds -log p(e) of
     information; a term t beside it discloses log(p(e|t) / p(e)) of that,
     where p(e|t) is the share of documents with the term in which it stands
-    beside e.  Terms that disclose more than ``MOST_DISCLOSED`` are returned.
-    Equal contexts count once, so that copied passages are no evidence.
+    beside e.  That share is smoothed: ``DOUBT`` more documents are taken to
+    have the term, and e as often as any document.  So a rare name tells an
+    address that is used once, while a word that many documents have does not.
+    Terms that disclose more than ``MOST_DISCLOSED`` are returned for the
+    documents that hold both, wherever the term stands in them.
     """
     docs = bound_batches(docs)
     id_type = docs.schema["id"].dataType.simpleString()
 
     def mentions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(i, *x[:2], sorted(x[2])) for i, text in zip(batch["id"], batch["text"], strict=True) if text for x in contexts(text)]
-            yield pd.DataFrame(rows, columns=["id", "entity", "context", "terms"])
+            rows = []
+            for i, text in zip(batch["id"], batch["text"], strict=True):
+                if text and (found := contexts(text)):
+                    rows += [(i, entity, sorted(terms)) for entity, terms in found.items()]
+                    rows.append((i, None, sorted(set(_WORD.findall(text.lower())))))  # all terms of the document
+            yield pd.DataFrame(rows, columns=["id", "entity", "terms"])
 
     rows = docs.filter("id IS NOT NULL AND text IS NOT NULL")
-    seen = written(rows.mapInPandas(mentions, f"id {id_type}, entity string, context string, terms array<string>"), "mentions")
-    distinct = seen.select("entity", "context", "terms").dropDuplicates(["entity", "context"])
-    beside = written(
-        distinct.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("together"))
-        .filter(F.col("together") >= LEAST_CONTEXTS), "beside",
-    )
-    words = rows.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    spread = words.join(beside.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("with_term"))
-    held = seen.groupBy("entity").agg(F.countDistinct("id").alias("with_entity"))
+    mentioned = written(rows.mapInPandas(mentions, f"id {id_type}, entity string, terms array<string>"), "mentions")
+    seen = mentioned.filter("entity IS NOT NULL")
+    beside = written(seen.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("together")), "beside")
+    words = F.explode(F.array_distinct(F.split(F.lower("text"), _GAP))).alias("term")
+    spread = rows.select(words).groupBy("term").agg(F.count("*").alias("with_term"))
+    held = seen.groupBy("entity").agg(F.count("*").alias("with_entity"))
     total = rows.count()
     chance = F.col("with_entity") / F.lit(max(total, 1))
-    given = F.least(F.lit(1.0), F.col("together") / F.coalesce("with_term", "together"))
+    given = (F.col("together") + DOUBT * chance) / (F.greatest("with_term", "together") + DOUBT)
     disclosed = F.when(chance < 1, F.log(given / chance) / -F.log(chance)).otherwise(0.0)
     telling = written(beside.join(spread, "term", "left").join(held, "entity").filter(disclosed > MOST_DISCLOSED).select("entity", "term"), "telling")
-    return written(seen.select("id", "entity").distinct().join(telling, "entity").groupBy("id").agg(F.collect_set("term").alias("terms")), "terms")
+    # a term goes only to documents that have it: an identifier of many documents can have as many telling terms
+    present = mentioned.filter("entity IS NULL").select("id", F.explode("terms").alias("term")).join(telling, "term")
+    return written(present.join(seen.select("id", "entity").distinct(), ["id", "entity"]).groupBy("id").agg(F.collect_set("term").alias("terms")), "terms")
 
 
 def spans(text: str, terms: list[str] | None) -> list[tuple[int, int, int]]:

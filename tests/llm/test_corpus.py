@@ -108,6 +108,15 @@ def test_terms_that_reveal_an_address_are_masked(spark):
     assert [clean[i] for i in range(5, len(texts))] == texts[5:]
 
 
+def test_a_name_beside_an_address_used_once_is_masked(spark):
+    common = "please write with any question about this matter".split()
+    texts = [f"{' '.join(common)} {prose(i, 20)}" for i in range(200)]
+    texts += ["Zanzibar wrote this. " + prose(300, 20) + " please write with any question zanzibar jo@example.com about this matter"]
+    clean = {r.doc_id: r.text for r in remove_personal_data(documents(spark, texts)).collect()}
+    assert clean[200].startswith("[TERM] wrote this. ") and clean[200].endswith(" please write with any question [TERM] [EMAIL] about this matter")
+    assert [clean[i] for i in range(200)] == texts[:200]
+
+
 def test_licence_expressions():
     assert licenses.evaluate_expression("(MIT OR GPL-2.0-only WITH Classpath-exception-2.0) AND Apache-2.0 */") == ({"mit", "gpl", "apache", }, True)
     assert licenses.evaluate_expression("MIT AND GPL-3.0") == ({"mit", "gpl"}, False)
