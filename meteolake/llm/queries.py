@@ -8,8 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.llm.clustering import cluster_vectors
 from meteolake.llm.decontamination import find_leaks
 from meteolake.llm.disclosure import find_personal_data
+from meteolake.llm.divergence import compare_sources
 from meteolake.llm.html_content import extract_content
 from meteolake.llm.languages import identify_languages, train_languages
 from meteolake.llm.licenses import scan_licenses
@@ -17,6 +19,7 @@ from meteolake.llm.line_quality import judge_quality, train_line_model
 from meteolake.llm.near_duplicates import near_duplicates
 from meteolake.llm.pieces import decode_tokens, encode_texts, read_model
 from meteolake.llm.sharding import assign_shards
+from meteolake.llm.token_files import check_tokens, write_tokens
 from meteolake.llm.urls import filter_urls
 
 SHARDS = 24
@@ -85,3 +88,20 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     model = tokenizer_model()
     decoded = decode_tokens(encode_texts(table(spark, data_dir, "documents"), model), model)
     return decoded.select("doc_id", F.coalesce(F.array_size("tokens"), F.lit(0)).cast("long").alias("n_tokens"), "tokens", F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's tokens to packed files; its place in them and
+    the checksum of the ids read back."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return check_tokens(write_tokens(table(spark, data_dir, "documents"), file.read()))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and each source's typical words."""
+    return compare_sources(table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster, and its distance from the centroid."""
+    return cluster_vectors(table(spark, data_dir, "embeddings"))
