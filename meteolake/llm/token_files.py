@@ -28,17 +28,18 @@ from meteolake.llm.storage import bound_batches, written
 
 #: Ids after which a block ends, and characters of a long text encoded at a time.
 BLOCK_IDS, SLICE_CHARS = 1 << 16, 1 << 20
-#: Characters of the distinct words whose ids a worker remembers.
-CACHE_CHARS = 1 << 23
+#: Characters of the distinct words whose ids a worker remembers, and 32 for each word.
+CACHE_CHARS = 1 << 26
 
 _TRAILER = struct.Struct("<QQQB7s")  # first byte of documents and of blocks, number of blocks, bits of an id, mark
 _MARK = b"TOKENS1"
 
 # A byte-level vocabulary merges within words only.  A blank before a word
 # belongs to it, other white space stands alone.  U+001C to U+001F are no white space here.
+# Punctuation after Latin letters starts a word of its own, so that fewer words differ.
 _WORD = r"[\S\x1c-\x1f]"
 _BLANK = r"[^\S\x1c-\x1f]"
-_UNITS = re.compile(rf" ?{_WORD}+|{_BLANK}+(?!{_WORD})|{_BLANK}+")
+_UNITS = re.compile(rf" ?[a-zA-ZÀ-ÖØ-öø-ɏ]+(?=[.,;:!?()])| ?{_WORD}+|{_BLANK}+(?!{_WORD})|{_BLANK}+")
 _CUT = re.compile(rf" {_WORD}")
 
 
