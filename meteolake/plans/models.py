@@ -4,7 +4,9 @@ temperature and rain, their scores and explanations."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meteolake.config import job_output
 from meteolake.operators import metrics as M
+from meteolake.operators.boosting import fit_with_patience
 from meteolake.operators.models import (
     adaboost_samme,
     assemble,
@@ -148,24 +151,27 @@ def _shared_cutoff_split(df: DataFrame, date: str = "date", test_days: int = 365
 
 
 def boosted_temperature(df: DataFrame, feats, keys=("station", "date", "period"), target: str = "target"):
-    """Per period a boosted-tree model (learning rate 0.02, depth 5, row and
-    column sampling 0.8) with early stopping on the validation rows.
-    Returns test predictions and the models by period."""
-    s = _shared_cutoff_split(df)
-    a = assemble(s, list(feats)).withColumn("_val", F.col("split") == "validation")
-    preds, models = [], {}
-    for period in ("day", "night"):
+    """Per period a boosted-tree model (up to 1500 trees, learning rate 0.02,
+    depth 5, row and column sampling 0.8) that stops after 50 trees without a
+    lower error on the validation rows.  Returns test predictions and the
+    models by period; without rows to fit, the mean training target stands in."""
+    a = assemble(_shared_cutoff_split(df), list(feats))
+    learner = GBTRegressor(maxIter=1500, stepSize=0.02, maxDepth=5, subsamplingRate=0.8, featureSubsetStrategy="0.8", labelCol=target, seed=SEED)
+
+    def forecast(period: str):
         part = a.where(F.col("period") == period)
-        train = part.where(F.col("split") != "test")
-        gbt = GBTRegressor(
-            maxIter=1500, stepSize=0.02, maxDepth=5, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-            labelCol=target, validationIndicatorCol="_val", validationTol=0.0, seed=SEED,
-        )
-        model = gbt.fit(train)
-        models[period] = model
-        p = model.transform(part.where(F.col("split") == "test"))
-        preds.append(p.select(*keys, F.col(target).alias("y_true"), F.col("prediction").alias("y_pred")))
-    return preds[0].unionByName(preds[1]), models
+        split = F.col("split")
+        model = fit_with_patience(learner, part.where(split == "fit"), part.where(split == "validation"), patience=50)
+        test = part.where(split == "test")
+        if model is None:
+            mean = part.where(split != "test").agg(F.avg(target)).first()[0]
+            return test.withColumn("prediction", F.lit(mean).cast("double")), None
+        return model.transform(test), model
+
+    with ThreadPool(2) as pool:  # a tree is many short Spark jobs, so two models at a time leave fewer cores idle
+        (day, day_model), (night, night_model) = pool.map(inheritable_thread_target(a.sparkSession)(forecast), ("day", "night"))
+    preds = day.unionByName(night).select(*keys, F.col(target).alias("y_true"), F.col("prediction").alias("y_pred"))
+    return preds, {"day": day_model, "night": night_model}
 
 
 def boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,11 +181,12 @@ def boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _importances(spark: SparkSession, models: dict, feats) -> DataFrame:
+    """Importance of every feature by period; equal shares if no tree splits."""
     rows = []
     for period, model in models.items():
-        imp = model.featureImportances.toArray()
-        total = float(imp.sum()) or 1.0
-        rows += [(period, f, float(v) / total) for f, v in zip(feats, imp)]
+        imp = [1.0] * len(feats) if model is None else model.featureImportances.toArray().tolist()
+        total = sum(imp)
+        rows += [(period, f, v / total if total else 1 / len(feats)) for f, v in zip(feats, imp)]
     return spark.createDataFrame(rows, "period string, feature string, importance double")
 
 
@@ -301,8 +308,8 @@ NEXT_HOUR_TERMS = ("hour_sin", "hour_cos", "month_sin", "month_cos", "temp_trend
 
 def weighted_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees for rain in the next hour with positives weighted by
-    the fit rows' negative-to-positive ratio and early stopping on the
-    validation tail (the test rows never stop training)."""
+    the fit rows' negative-to-positive ratio.  Boosting stops after 50 trees
+    without a lower error on the validation tail; test rows never stop it."""
     d = X.next_hour_rain_feature_table(rain_era(combined(spark, data_dir)))
     d = three_way_split(d, ["target"], "time", 8760)
     a = assemble(d, NEXT_HOUR_TERMS).withColumn("label", F.col("rain_next_hour").cast("double"))
@@ -311,11 +318,9 @@ def weighted_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame
         return share_forecast(fit, a.where(F.col("split") == "test"), "rain_next_hour", ["target", "time"])
     counts = fit.agg(F.count_if(F.col("label") == 0).alias("neg"), F.count_if(F.col("label") == 1).alias("pos")).first()
     ratio = (counts["neg"] / counts["pos"]) if counts["pos"] else 1.0
-    a = a.withColumn("w", F.when(F.col("label") == 1, F.lit(float(ratio))).otherwise(1.0)).withColumn("_val", F.col("split") == "validation")
-    model = GBTClassifier(
-        maxIter=1000, stepSize=0.05, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-        weightCol="w", validationIndicatorCol="_val", validationTol=0.0, seed=SEED,
-    ).fit(a.where(F.col("split") != "test"))
+    a = a.withColumn("w", F.when(F.col("label") == 1, F.lit(float(ratio))).otherwise(1.0))
+    learner = GBTClassifier(maxIter=1000, stepSize=0.05, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8", weightCol="w", seed=SEED)
+    model = fit_with_patience(learner, a.where(F.col("split") == "fit"), a.where(F.col("split") == "validation"), patience=50)
     p = model.transform(a.where(F.col("split") == "test"))
     return p.select("target", "time", F.col("rain_next_hour").alias("y_true"), positive_probability().alias("prob"))
 
