@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.config import job_output, stream_output
-from meteolake.operators.spatial import nearest
+from meteolake.functions.scalars import MEASURES
+from meteolake.operators.spatial import nearest, nearest_by_direction
+from meteolake.plans.inputs import series
+from meteolake.sources.files import read_station_files, write_station_files
 from meteolake.sources.landed import parse_landed_lines
 from meteolake.sources.tables import SCHEMAS, observations, read_table
 from meteolake.streaming.merge import ReadingsTable
@@ -41,6 +44,24 @@ def nearest_stations(spark: SparkSession, data_dir: str, k: int = 4) -> DataFram
     return nearest(spark, sites, stations, k, "site_id")
 
 
+def link_neighbor_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links table of a new network: each reporting station's nearest
+    reporting neighbour to the west, east, north and south."""
+    reporting = observations(spark, data_dir).select("station").distinct()
+    links = nearest_by_direction(read_table(spark, data_dir, "stations").join(reporting, "station", "left_semi"))
+    path = job_output(spark, "link_neighbor_stations")
+    links.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def station_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every station's hourly series as headed CSV files for tools
+    that take one file per station, and read all of them back."""
+    path = job_output(spark, "station_csv_round_trip")
+    write_station_files(series(spark, data_dir), path, MEASURES)
+    return read_station_files(spark, path, MEASURES)
+
+
 def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the reports in batches of landing year to an empty readings
     table; the latest landed version of each reading wins.  Every run builds

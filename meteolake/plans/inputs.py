@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meteolake.functions.scalars import calendar_parts
 from meteolake.operators.joins import align_stations
 from meteolake.operators.series import daily_series, hourly_series, impute_by_rules, regularize
-from meteolake.sources.tables import daily_observations, observations, station_links
+from meteolake.sources.tables import daily_observations, observations, read_table, station_links
 
 MODEL_START = dt.datetime(2018, 1, 1)
 RAIN_ERA_START = dt.datetime(2022, 5, 26)
@@ -46,6 +46,17 @@ def filled_grid(spark: SparkSession, data_dir: str, start: dt.datetime | None =
     return impute_by_rules(regularize(s)).drop("tsun")
 
 
+def archive_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repaired hourly grid of the archive's stations, which report over several years."""
+    s = hourly_series(read_table(spark, data_dir, "hourly_archive"))
+    return impute_by_rules(regularize(s.where(F.col("time") >= ts(MODEL_START)))).drop("tsun")
+
+
+def archive_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily series of the archive's stations."""
+    return daily_series(read_table(spark, data_dir, "daily_archive"))
+
+
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily series, one row per station and date."""
     return daily_series(daily_observations(spark, data_dir))

@@ -7,9 +7,9 @@ exchanging series with tools that expect one CSV file per station.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators.columns import numeric_features
@@ -47,3 +47,49 @@ def write_series_csv(df: DataFrame, path: str, partition_by: str | None = "stati
     if partition_by:
         w = w.partitionBy(partition_by)
     w.csv(path)
+
+
+def folder_name(station: str) -> Column:
+    """A station id as a folder name that every file system takes.  Letters and
+    digits stay; ``~`` and two hex digits stand for a byte of anything else."""
+    return F.concat(F.lit("id-"), F.replace(F.replace(F.url_encode(F.col(station)), F.lit("%"), F.lit("~")), F.lit("*"), F.lit("~2A")))
+
+
+def station_of(path: Column) -> Column:
+    """The station id in the path of a file below ``folder_name``."""
+    return F.url_decode(F.replace(F.regexp_extract(path, "/series=id-([^/]*)/", 1), F.lit("~"), F.lit("%")))
+
+
+def write_station_files(df: DataFrame, path: str, measures: Sequence[str], station: str = "station", time: str = "time") -> None:
+    """Write each station's series as headed CSV in a folder of its own below
+    ``path``: the time and those measures that have a value at the station.
+
+    Stations with the same measures are written together, so there is one
+    write for each set of measures that occurs, however many stations there
+    are.  ``path`` must not exist yet."""
+    has = F.concat_ws(",", *[F.when(F.count(m) > 0, m) for m in measures])
+    sets = df.groupBy(station).agg(has.alias("_set")).checkpoint()
+    rows = df.join(sets, station).withColumn("series", folder_name(station)).withColumn(time, F.date_format(time, "yyyy-MM-dd HH:mm:ss"))
+    for r in sets.select("_set").distinct().orderBy("_set").collect():
+        own = rows.where(F.col("_set") == r["_set"]).select("series", time, *filter(None, r["_set"].split(",")))
+        own.repartition("series").write.mode("append").option("header", True).partitionBy("series").csv(path)
+
+
+def read_station_files(spark: SparkSession, path: str, measures: Sequence[str], time: str = "time") -> DataFrame:
+    """One typed table from the headed CSV files of all stations, whatever
+    columns each file has and in whatever order: a measure is null where the
+    file lacks it or its field is empty.  The station comes from the path.
+
+    All files are read in one scan as plain fields; each file's header then
+    tells which field holds which measure."""
+    fields = [f"c{i}" for i in range(len(measures) + 1)]
+    schema = ", ".join(f"{f} string" for f in fields)
+    lines = spark.read.schema(schema).option("recursiveFileLookup", True).csv(path)
+    lines = lines.select(F.col("_metadata.file_path").alias("file"), F.array(*fields).alias("fields"))
+    is_header = F.coalesce(F.array_contains("fields", time), F.lit(False))
+    headers = lines.where(is_header).groupBy("file").agg(F.first("fields").alias("names"))
+    rows = lines.where(~is_header).join(headers, "file")
+    value = lambda name: F.try_element_at("fields", F.nullif(F.array_position("names", name).cast("int"), F.lit(0)))
+    return rows.select(
+        station_of(F.col("file")).alias("station"), F.to_timestamp_ntz(value(time), F.lit("yyyy-MM-dd HH:mm:ss")).alias(time), *[value(m).cast("double").alias(m) for m in measures]
+    )

@@ -66,6 +66,8 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+SCHEMAS["hourly_archive"], SCHEMAS["daily_archive"] = SCHEMAS["observations"], SCHEMAS["daily_observations"]
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
