@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteolake.functions.scalars import normal_quantile
+
 
 def regression_scores(df: DataFrame, keys: Sequence[str], y_true: str = "y_true", y_pred: str = "y_pred") -> DataFrame:
     """n, RMSE, MAE and R^2 = 1 - SSE / SST per group (R^2 null when SST is
@@ -133,6 +135,19 @@ def residual_histogram(df: DataFrame, keys: Sequence[str], residual: str, low: f
     return long.select(*keys, "r.bin_low", "r.n", (F.col("r.n") / (F.col("_n") * width)).alias("density"))
 
 
+def normal_points(df: DataFrame, keys: Sequence[str], residual: str, order: Sequence[str]) -> DataFrame:
+    """Points of a normal quantile plot: each key's standardised residuals in
+    ascending order (equal ones by ``order``) as ``sample``, beside the normal
+    quantile at rank / (n + 1) as ``theoretical``.  Keys whose residuals don't
+    vary have none."""
+    whole = Window.partitionBy(*keys)
+    e = F.col(residual)
+    x = df.where(e.isNotNull()).select(*keys, *order, e.alias("_e"))
+    x = x.withColumns({"_n": F.count("*").over(whole), "_m": F.avg("_e").over(whole), "_s": F.stddev_pop("_e").over(whole)}).where("_s > 0")
+    x = x.withColumn("rank", F.row_number().over(whole.orderBy("_e", *order)).cast("long"))
+    return x.select(*keys, "rank", ((F.col("_e") - F.col("_m")) / F.col("_s")).alias("sample"), normal_quantile(F.col("rank") / (F.col("_n") + 1)).alias("theoretical"))
+
+
 def autocorrelation(df: DataFrame, keys: Sequence[str], order: str, value: str, max_lag: int = 10) -> DataFrame:
     """Sample autocorrelation at lags 1..max_lag over rows in ``order``:
     sum of centred lag products over the total sum of squares.  Lags must be

@@ -15,7 +15,7 @@ from meteolake.operators.baselines import hashed_normal, hashed_uniform, trend_f
 from meteolake.operators.metrics import regression_scores
 from meteolake.operators.splits import last_duration_split, last_hours_split, last_rows_split
 from meteolake.plans.features import day_night_target_table, rain_daily_feature_table
-from meteolake.plans.inputs import combined, grid, rain_era, series
+from meteolake.plans.inputs import archive_grid, combined, grid, rain_era, series
 from meteolake.operators.series import impute_by_rules
 
 SEED = 42
@@ -134,7 +134,11 @@ def temperature_baselines_report(spark: SparkSession, data_dir: str) -> DataFram
 def hourly_rows(spark: SparkSession, data_dir: str, horizon: int = 24) -> DataFrame:
     """Origins on each station's repaired grid: temp at the origin t and at
     u = t + horizon hours, split at the station's last hour - 365 days."""
-    g = impute_by_rules(grid(spark, data_dir)).select("station", "time", "temp")
+    return origin_rows(impute_by_rules(grid(spark, data_dir)), horizon)
+
+
+def origin_rows(g: DataFrame, horizon: int) -> DataFrame:
+    g = g.select("station", "time", "temp")
     w = Window.partitionBy("station").orderBy("time")
     g = g.select(
         "station", "time", "temp",
@@ -164,11 +168,14 @@ def persistence_plus_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_hour_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training mean temperature of the origin's month and hour."""
-    rows = hourly_rows(spark, data_dir)
+    return month_hour_table(hourly_rows(spark, data_dir))
+
+
+def month_hour_table(rows: DataFrame) -> DataFrame:
     train = rows.where(F.col("split") == "train")
     prof = train.groupBy("station", F.month("time").alias("_m"), F.hour("time").alias("_hr")).agg(F.avg("temp").alias("_p"))
     overall = train.groupBy("station").agg(F.avg("temp").alias("_all"))
-    x = rows.withColumn("_m", F.month("time")).withColumn("_hr", F.hour("time"))
+    x = rows.withColumn("_m", F.month("time")).withColumn("_hr", F.hour("target_time"))
     x = x.join(overall, ["station"], "left").join(prof, ["station", "_m", "_hr"], "left")
     return _hourly_out(x.withColumn("y_pred", F.coalesce("_p", "_all")))
 
@@ -176,7 +183,11 @@ def month_hour_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
 def decomposition_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily-stepped linear trend plus day-of-year and hour-of-day profiles
     of the training residuals, evaluated at the target time."""
-    rows = hourly_rows(spark, data_dir).withColumn("_k", day_number(F.to_date("time")))
+    return decomposition_hourly_table(hourly_rows(spark, data_dir))
+
+
+def decomposition_hourly_table(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("_k", day_number(F.to_date("time")))
     train = rows.where((F.col("split") == "train") & F.col("temp").isNotNull())
     fit = trend_fit(train, ["station"], "temp", "_k", min_distinct_x=1)
     tr = train.join(fit, ["station"]).withColumn("_r1", F.col("temp") - (F.col("_a") + F.col("_b") * F.col("_k")))
@@ -191,6 +202,34 @@ def decomposition_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hourly_out(x.withColumn("y_pred", pred))
 
 
+HORIZONS = (1, 24)
+
+
+def hourly_baselines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score four simple forecasts of the next hour and of the same hour
+    tomorrow on each archive station's last year; the forecasts, and their
+    mean absolute error by month and by hour, are written too."""
+    path = job_output(spark, "hourly_baselines_report")
+    archive_grid(spark, data_dir).select("station", "time", "temp").write.parquet(f"{path}/grid")
+    g = spark.read.parquet(f"{path}/grid")
+    for h in HORIZONS:
+        rows = origin_rows(g, h)
+        models = {
+            "persistence": _hourly_out(rows.withColumn("y_pred", F.col("temp"))),
+            "persistence_delta": persistence_plus_delta_table(rows),
+            "climatology": month_hour_table(rows),
+            "decomposition": decomposition_hourly_table(rows),
+        }
+        for name, forecasts in models.items():
+            forecasts.withColumns({"model": F.lit(name), "horizon": F.lit(h)}).write.mode("append").parquet(f"{path}/forecasts")
+    f = spark.read.parquet(f"{path}/forecasts")
+    grains = F.array(*[F.struct(F.lit(n).alias("grain"), part("time").alias("bucket")) for n, part in (("month", F.month), ("hour", F.hour))])
+    errors = f.select("station", "model", "horizon", F.abs(F.col("y_true") - F.col("y_pred")).alias("e"), F.explode(grains).alias("g"))
+    errors.groupBy("station", "model", "horizon", "g.grain", "g.bucket").agg(F.count("*").alias("n"), F.avg("e").alias("mae")).write.parquet(f"{path}/calendar_errors")
+    regression_scores(f, ["station", "model", "horizon"]).write.parquet(f"{path}/scores")
+    return spark.read.parquet(f"{path}/scores")
+
+
 # ------------------------------------------------------------ rain baselines
 
 

@@ -91,6 +91,13 @@ def residual_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.residual_histogram(f, ["station", "period"], "e")
 
 
+def residual_qq(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal quantile points of the persistence forecast's residuals, which
+    show whether intervals that assume normal errors would hold."""
+    f = B.persistence_forecast(spark, data_dir).withColumn("e", F.col("y_true") - F.col("y_pred"))
+    return M.normal_points(f, ["station", "period"], "e", ["date"])
+
+
 def residual_acf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autocorrelation of persistence residuals at lags 1-10."""
     f = B.persistence_forecast(spark, data_dir).withColumn("e", F.col("y_true") - F.col("y_pred"))

@@ -386,8 +386,8 @@ def _climatology_and_cycle(x: DataFrame, start: str, by_extra=()) -> DataFrame:
     return x.withColumn("climatology", expanding_climatology("temp", [doy, *by_extra], ["station"], start))
 
 
-def exog_subdaily_table(g: DataFrame) -> DataFrame:
-    b = resample(g, 3, {"temp": "mean", "pres": "mean", "rhum": "mean", "cldc": "mean"})
+def exog_subdaily_table(g: DataFrame, hours: int = 3) -> DataFrame:
+    b = resample(g, hours, {"temp": "mean", "pres": "mean", "rhum": "mean", "cldc": "mean"})
     b = _climatology_and_cycle(b, "bucket_start")
     w = Window.partitionBy("station").orderBy("bucket_start")
 

@@ -117,21 +117,66 @@ def forecast_future(spark: SparkSession, data_dir: str) -> DataFrame:
 SNAPSHOT_TERMS = ("temp_now", "pres_now", "rhum_now", "wspd_now", "cldc_now", "prcp_now", "pres_trend_3h", "temp_trend_1h", "temp_trend_3h", "dew_point", "doy_sin", "doy_cos", "month")
 
 
-def daily_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = X.daily_lag_feature_table(daily(spark, data_dir)).withColumn("split", last_rows_split(["station"], "date", 365))
-    feats = [c for c in d.columns if c not in ("station", "date", "target", "split")]
-    a = assemble(d, feats)
+def daily_forest(d: DataFrame) -> DataFrame:
+    """Forest forecasts of the test rows of the daily lag features ``d``."""
+    a = assemble(d, daily_lag_terms(d))
     model = RandomForestRegressor(
         numTrees=100, maxDepth=10, featureSubsetStrategy="all", labelCol="target", seed=SEED
-    ).fit(a.where(F.col("split") == "train"))
-    pred = model.transform(a.where(F.col("split") == "test"))
-    return pred.select("station", "date", F.col("target").alias("y_true"), F.col("prediction").alias("y_pred"))
+    ).fit(a.where(F.col("split") != "test"))
+    return _daily_out(model.transform(a))
+
+
+def daily_lag_terms(d: DataFrame) -> list[str]:
+    return [c for c in d.columns if c not in ("station", "date", "target", "split")]
+
+
+def _daily_out(pred: DataFrame) -> DataFrame:
+    return pred.where(F.col("split") == "test").select("station", "date", F.col("target").alias("y_true"), F.col("prediction").alias("y_pred"))
 
 
 def random_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 trees of depth 10 for tomorrow's daily temperature, one forest
     over all stations, scored on each station's last 365 rows."""
-    return daily_forest(spark, data_dir)
+    return daily_forest(X.daily_lag_feature_table(daily(spark, data_dir)).withColumn("split", last_rows_split(["station"], "date", 365)))
+
+
+def daily_linear(d: DataFrame) -> DataFrame:
+    """Least-squares forecasts of the test rows of the daily lag features ``d``, null at stations without a fit."""
+    coefs = least_squares(d.where(F.col("split") != "test"), ["station"], LINEAR_TERMS, "target")
+    wide = coefficient_columns(coefs, ["station"], ["intercept", *LINEAR_TERMS])
+    return _daily_out(d.join(wide, "station", "left").withColumn("prediction", linear_prediction(LINEAR_TERMS)))
+
+
+def daily_boosted(d: DataFrame) -> DataFrame:
+    """Boosted forecasts of the test rows of the daily lag features ``d``: one
+    model over all stations, which stops on the validation rows."""
+    a = assemble(d, daily_lag_terms(d))
+    learner = GBTRegressor(maxIter=1000, stepSize=0.01, maxDepth=5, labelCol="target", seed=SEED)
+    model = fit_with_patience(learner, a.where(F.col("split") == "fit"), a.where(F.col("split") == "validation"), patience=50)
+    return _daily_out(a.withColumn("prediction", F.lit(None).cast("double")) if model is None else model.transform(a))
+
+
+def temperature_day_ahead_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every target's temperature 24 hours ahead for each hour of its
+    last year, by one boosted model over all targets: up to 4000 trees of depth
+    8, which stop after 100 without a lower error on the last tenth of the
+    training rows.  Scores per target and feature importances are written.
+    Forecasts are null if no target has rows to train on."""
+    path = job_output(spark, "temperature_day_ahead_hourly")
+    X.hourly_context_features(spark, data_dir).write.parquet(f"{path}/features")
+    d = three_way_split(spark.read.parquet(f"{path}/features"), ["target"], "time", 8760)
+    terms = [c for c in d.columns if c not in ("target", "time", "target_temp", "split")]
+    a = assemble(d, terms)
+    learner = GBTRegressor(maxIter=4000, stepSize=0.02, maxDepth=8, subsamplingRate=0.7, featureSubsetStrategy="0.7", labelCol="target_temp", seed=SEED)
+    model = fit_with_patience(learner, a.where(F.col("split") == "fit"), a.where(F.col("split") == "validation"), patience=100)
+    test = a.where(F.col("split") == "test")
+    test = test.withColumn("prediction", F.lit(None).cast("double")) if model is None else model.transform(test)
+    hour_forecast = (F.col("time") + F.make_dt_interval(F.lit(1))).alias("time")
+    test.select("target", hour_forecast, F.col("target_temp").alias("y_true"), F.col("prediction").alias("y_pred")).write.parquet(f"{path}/forecasts")
+    out = spark.read.parquet(f"{path}/forecasts")
+    M.regression_scores(out, ["target"]).write.parquet(f"{path}/metrics")
+    _importances(spark, {"all": model}, terms).drop("period").write.parquet(f"{path}/importances")
+    return out
 
 
 def _shared_cutoff_split(df: DataFrame, date: str = "date", test_days: int = 365, fit_fraction: float = 0.9) -> DataFrame:
