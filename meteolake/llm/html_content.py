@@ -31,8 +31,12 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-#: Tags whose id, inside an article, is a link target named after their text.
-_ANCHORED = frozenset("section h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Words of such a name that say nothing about the content of an element.
+NEUTRAL_WORDS = frozenset(
+    "area articles bar block body box btn button buttons container content group icon icons inner item items links list main outer panel posts row section slot tools unit wrap wrapper".split()
+)
+_LISTS = frozenset(("ul", "ol", "li"))
 #: Tags that end an open paragraph.
 _END_PARAGRAPH = frozenset(
     "address article blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul aside".split()
@@ -53,7 +57,13 @@ LEAST_TAG_COST, MOST_TAG_COST = 0.001, 20.0
 
 def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element is page furniture by its tag, class, id or role, or
-    hidden.  In an article the id of a section or heading doesn't tell."""
+    hidden.
+
+    Outside an article any furniture word in those names tells.  Inside, a name
+    must consist of furniture words and neutral ones ("share-buttons", not
+    "entry-header" or "share-price"); headings are never furniture there, and
+    paragraphs, text-level elements and sections only by a whole class or role.
+    """
     if tag in FURNITURE_TAGS:
         return True
     if not attributes or tag in ("body", "html", "main", "article"):
@@ -62,9 +72,15 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         value, name = "".join(values).lower(), name.lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True
-        if name == "id" and in_article and tag in _ANCHORED:
+        if name not in ("class", "id", "role") or in_article and tag in HEADINGS:
             continue
-        if name in ("class", "id", "role") and not FURNITURE_WORDS.isdisjoint(_LETTERS.findall(value)):
+        if not in_article:
+            if not FURNITURE_WORDS.isdisjoint(_LETTERS.findall(value)):
+                return True
+        elif tag == "p" or tag == "section" or tag in INLINE_TAGS:
+            if name != "id" and not FURNITURE_WORDS.isdisjoint(value.split()):
+                return True
+        elif any((words := set(_LETTERS.findall(part))) & FURNITURE_WORDS and words <= FURNITURE_WORDS | NEUTRAL_WORDS for part in value.split()):
             return True
     return False
 
@@ -73,12 +89,18 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
     """A page's tokens outside page furniture: ("text", characters) or
     ("<tag" or "</tag", "")."""
     open_tags: list[str] = []
+    lists: list[str] = []  # those of them that are lists or their items
+    n_open: Counter = Counter()  # by tag, so that depth costs no time
     hidden_at, at = 0, 0  # depth of the furniture element that is open, 0 if none
 
     def close(tag: str) -> None:
         nonlocal hidden_at
-        while open_tags.pop() != tag:
-            pass
+        last = ""
+        while last != tag:
+            last = open_tags.pop()
+            n_open[last] -= 1
+            if last in _LISTS:
+                lists.pop()
         if len(open_tags) < hidden_at:
             hidden_at = 0
 
@@ -89,23 +111,26 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
         if not (tag := (m[3] or "").lower()):
             continue
         if m[2]:
-            if tag in open_tags:
+            if n_open[tag]:
                 was_hidden = hidden_at
                 close(tag)
                 if not was_hidden:
                     yield f"</{tag}", ""
             continue
-        if tag in _END_PARAGRAPH and "p" in open_tags:
+        if tag in _END_PARAGRAPH and n_open["p"]:
             close("p")
-        elif tag == "li" and next((x for x in reversed(open_tags) if x in ("ul", "ol", "li")), "") == "li":
+        elif tag == "li" and lists and lists[-1] == "li":
             close("li")
-        skipped = not hidden_at and is_furniture(tag, m[4], "article" in open_tags or "main" in open_tags)
+        skipped = not hidden_at and is_furniture(tag, m[4], bool(n_open["article"] or n_open["main"]))
         if skipped and tag not in INLINE_TAGS:
             yield "text", " "  # words on its two sides stay apart
         elif not skipped and not hidden_at:
             yield f"<{tag}", ""
         if tag not in VOID_TAGS and not m[4].endswith("/"):
             open_tags.append(tag)
+            n_open[tag] += 1
+            if tag in _LISTS:
+                lists.append(tag)
             if skipped:
                 hidden_at = len(open_tags)
     if not hidden_at and at < len(page):

@@ -4,12 +4,12 @@ the language family, then machines for each pair of its languages vote."""
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ SAMPLE_DOCUMENTS = 300
 
 BUCKETS = 4096
 _CHUNK = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _NORMAL = bytes(b if b >= 0x80 or 97 <= b <= 122 else 32 for b in range(256))
 
 

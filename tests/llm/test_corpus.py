@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -168,6 +169,20 @@ def test_harmless_attributes_hide_nothing():
     assert html_content.main_text(page, {}) == "Head See gems Talk End"
 
 
+def test_names_of_article_parts_hide_nothing():
+    page = """<body><div class="page-header">Site</div><article class="post"><div class="entry-header"><h1 class="post-header header">Head</h1></div>
+    <p class="notice-period">Two weeks at a <span class="share-price">low</span> price</p><div class="share-price">9</div>
+    <div class="share-buttons">Like</div><div class="x related-posts">More</div><p class="ad">Buy</p><ul class="comment-list"><li>First!</ul><p>End</p></article></body>"""
+    assert html_content.main_text(page, {}) == "Head Two weeks at a low price 9 End"
+
+
+def test_deep_nesting_takes_no_more_time():
+    page = "<article>" + "<div><li>a " * 60_000 + "<p>b" * 60_000 + "</ul></b>" * 60_000 + "</article>"
+    start = time.process_time()
+    assert html_content.main_text(page, {}).split() == ["a"] * 60_000 + ["b"] * 60_000
+    assert time.process_time() - start < 20
+
+
 def test_adverts_neither_teach_costs_nor_split_an_article():
     advert = '<div class="ad"><p>Buy</p></div>'
     labelled = [f"<html><body>{advert * 3}<article><h1>Head</h1><p>{prose(i)}</p></article>{advert}</body></html>" for i in range(30)]
@@ -193,7 +208,7 @@ def test_languages_on_held_out_rows(spark, data_root):
     model = languages.train_languages(docs)
     found = languages.identify_languages(docs, model).join(docs.select("doc_id", "lang"), "doc_id").filter("held_out AND lang IS NOT NULL")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
-    assert [languages.predict(x, model) for x in (None, "", "12 #")] == [("und", 0.0)] * 3
+    assert [languages.predict(x, model) for x in (None, "", "12 #", "½ ² Ⅷ ① _")] == [("und", 0.0)] * 4
 
 
 @pytest.fixture(scope="module")
