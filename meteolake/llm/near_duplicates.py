@@ -160,8 +160,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     more share one with a probability of at least 0.9998.  In every bucket a few members are
     compared with all others that are not yet in their component, then leave
     it; the number of those grows sixteenfold in each pass until no bucket holds
-    two components.  So large groups of copies need few comparisons, yet no
-    pair in a bucket stays undecided.
+    two components.  A pair is compared in the first of its common buckets.  Members that meet the most documents go first: in a group
+    of copies that is the text they were made from, in all buckets the same.
+    So large groups of copies need few comparisons, yet no pair in a bucket
+    stays undecided.
     """
     docs = bound_batches(docs)
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -172,10 +174,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     single = able.join(equal.select("digest", F.col("same").alias("id")), ["digest", "id"], "left_semi")
 
     placed = single.select("id", F.explode("bands").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
-    members = written(placed.join(shared, "bucket", "left_semi"), "members")
-    involved = written(members.select("id").distinct(), "involved")
-    traits = written(single.join(involved, "id", "left_semi").select("id", "n_shingles", "bits").dropDuplicates(["id"]), "traits")
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
+    members = written(placed.join(shared.select("bucket", "size"), "bucket"), "members")
+    involved = written(members.groupBy("id").agg(F.sum("size").alias("company")), "involved")
+    members = members.select("bucket", "id")
+    traits = written(single.select("id", "n_shingles", "bits", "bands").dropDuplicates(["id"]).join(involved, "id"), "traits")
     sets = written(texts.join(involved, "id", "left_semi").mapInArrow(set_rows, f"id {id_type}, shingles binary"), "sets")
 
     pair_type = f"a {id_type}, b {id_type}"
@@ -189,11 +192,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
             break
         rows = rows.join(traits, "id")
         seat = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(16**turn))
-        chosen = rows.groupBy("bucket", seat.alias("seat")).agg(F.min(F.struct(F.xxhash64("id", F.lit(-turn)).alias("rank"), "id")).alias("p"))
+        chosen = rows.groupBy("bucket", seat.alias("seat")).agg(F.max(F.struct("company", F.xxhash64("id").alias("rank"), "id")).alias("p"))
         chosen = written(chosen.select("bucket", F.col("p.id").alias("id")), "chosen")
-        others = chosen.join(rows.distinct(), ["bucket", "id"]).select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "label", "n_shingles", "bits")])
+        others = chosen.join(rows.distinct(), ["bucket", "id"]).select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "label", "n_shingles", "bits", "bands")])
         near = F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent
         wanted = (rows["bucket"] == others["bucket"]) & (F.col("label") != F.col("other_label")) & near & screen("bits", "other_bits", percent / 100)
+        wanted &= rows["bucket"] == F.array_min(F.array_intersect("bands", "other_bands"))  # in one bucket only
         pairs = rows.join(others, wanted).select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
         links = written(with_both(pairs, sets, "shingles", "set").mapInArrow(partial(linked_pairs, percent=percent), pair_type), "links")
         ends = with_both(links, labels, "label", "label").select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
