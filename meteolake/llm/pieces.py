@@ -23,6 +23,8 @@ CHUNK = 20_000
 #: Ways to split a text where no piece goes on: between letters and other characters, between words, or nowhere.
 _UNITS = tuple(re.compile(x, re.DOTALL) for x in (r" *(?:[^\W\d_¹²³]+|(?:(?! )[\W\d_¹²³])+)| +", r" +[^ ]*|[^ ]+", r".+"))
 _LONG_UNIT, _CACHED = 64, 200_000
+#: Characters of the texts whose best pieces are searched together.
+_SLICE_CHARS = 1 << 16
 _NEVER = -1e18
 
 
@@ -104,12 +106,20 @@ class Pieces:
         return np.array([i for piece in reversed(pieces) for i in self.ids(piece)], np.int32).tobytes()
 
     def best_each(self, units: list[str]) -> dict[str, bytes]:
-        """``best`` of many short texts at once, position by position over all of them."""
+        """``best`` of many texts.  Short ones go in slices of near-equal length,
+        so that memory doesn't grow with their number."""
         single = self.score.keys()
         found = {x: self.best(x) for x in units if len(x) > _LONG_UNIT or not single >= set(x)}
         units = sorted((x for x in units if x not in found), key=len, reverse=True)
-        if not units:
-            return found
+        at = 0
+        while at < len(units):
+            to = at + max(1, _SLICE_CHARS // len(units[at]))
+            found |= self._best_slice(units[at:to])
+            at = to
+        return found
+
+    def _best_slice(self, units: list[str]) -> dict[str, bytes]:
+        """``best`` of short texts, longest first, position by position over all of them."""
         size = np.array([len(x) for x in units])
         first = np.cumsum(size) - size
         codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32).astype(np.int64)
@@ -143,7 +153,7 @@ class Pieces:
             count[rows] += 1
             ids[rows, -count[rows]] = self.state_id[states[n, first[rows] + end[rows]]]
             rows = rows[end[rows] > 0]
-        return found | {x: row[-n:].tobytes() for x, row, n in zip(units, ids, count.tolist(), strict=True)}
+        return {x: row[-n:].tobytes() for x, row, n in zip(units, ids, count.tolist(), strict=True)}
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as it stands (no space is put before it)."""
