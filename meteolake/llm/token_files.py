@@ -12,7 +12,7 @@ import re
 import struct
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -26,8 +26,10 @@ from tokenizers import Tokenizer
 from meteolake.config import checkpoint_root
 from meteolake.llm.storage import bound_batches, written
 
-#: Ids after which a block ends, and characters of a long text encoded at a time.
-BLOCK_IDS, SLICE_CHARS = 1 << 16, 1 << 20
+#: Ids after which a block ends.
+BLOCK_IDS = 1 << 16
+#: Characters of a long text split at a time, and words after which their ids are looked up.
+SLICE_CHARS, UNITS_HELD = 1 << 18, 1 << 15
 #: Characters of the distinct words whose ids a worker remembers, and 32 for each word.
 CACHE_CHARS = 1 << 26
 
@@ -84,23 +86,40 @@ class Codec:
         self.places.update(zip(words + blanks, range(known, known + len(units)), strict=True))
         self.chars += sum(map(len, units)) + 32 * len(units)
 
-    def encode(self, text: str) -> Iterator[np.ndarray]:
-        """Ids of a text, as the tokenizer gives them for the whole of it, in parts."""
+    def _look_up(self, units: list[str], ends: list[int]) -> Iterator[tuple[np.ndarray, bool]]:
+        """Ids of the units up to each of ``ends``, where a text ends, and of those after."""
+        if self.chars > CACHE_CHARS:
+            self._forget()
+        new = set(units).difference(self.places)
+        if new:
+            self._learn(list(new))
+        place = np.fromiter(map(self.places.__getitem__, units), np.int64, len(units))
+        count = self.count[place]
+        after = np.r_[0, np.cumsum(count)]
+        ids = self.ids[np.repeat(self.first[place] - after[:-1], count) + np.arange(after[-1])]
         at = 0
-        while at < len(text):
-            cut = _CUT.search(text, at + SLICE_CHARS) if len(text) - at > SLICE_CHARS else None
-            to = cut.start() if cut else len(text)
-            units = _UNITS.findall(text, at, to)
-            if self.chars > CACHE_CHARS:
-                self._forget()
-            new = set(units).difference(self.places)
-            if new:
-                self._learn(list(new))
-            place = np.fromiter(map(self.places.__getitem__, units), np.int64, len(units))
-            count = self.count[place]
-            ends = np.cumsum(count)
-            yield self.ids[np.repeat(self.first[place] - ends + count, count) + np.arange(ends[-1])]
-            at = to
+        for end in after[ends].tolist():
+            yield ids[at:end], True
+            at = end
+        if at < len(ids):
+            yield ids[at:], False
+
+    def encode(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, bool]]:
+        """Ids of texts, as the tokenizer gives them for each whole text, in
+        parts that tell whether a text ends with them."""
+        units, ends = [], []
+        for text in texts:
+            at = 0
+            while at < len(text):
+                cut = _CUT.search(text, at + SLICE_CHARS) if len(text) - at > SLICE_CHARS else None
+                to = cut.start() if cut else len(text)
+                units += _UNITS.findall(text, at, to)
+                at = to
+                if len(units) > UNITS_HELD:
+                    yield from self._look_up(units, ends)
+                    units, ends = [], []
+            ends.append(len(units))
+        yield from self._look_up(units, ends)
 
 
 @lru_cache(maxsize=1)
@@ -210,11 +229,11 @@ def _write_part(batches: Iterator[pa.RecordBatch], model: str, folder: str, end_
         if out is None:
             out = TokenWriter(path, encoder.bits)
         keys.append(batch.column(0))
-        for text in batch.column(1):
-            for ids in encoder.encode(text.as_py() or ""):
-                out.add(ids)
-            out.add(end)
-            out.end_document()
+        for ids, ends in encoder.encode(text or "" for text in batch.column(1).to_pylist()):
+            out.add(ids)
+            if ends:
+                out.add(end)
+                out.end_document()
     if out is not None:
         out.close(pa.chunked_array(keys))
         row = {"part": [part], "path": [path], "n_documents": [len(out.ends)], "n_tokens": [out.n_ids]}

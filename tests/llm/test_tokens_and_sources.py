@@ -43,9 +43,15 @@ def test_words_encoded_once_give_the_ids_of_whole_texts(model, monkeypatch):
     plain.encode_special_tokens = True
     bits = [" ", "  ", "\n", "\t", "\r\n", "\x1c", " ", " ", "a", "Word", "12", "'s", "!?", "é", "漢", "🙂", "\x00", "_", "​", "́"]
     texts = [x or "" for x in ODD] + ["".join(rng.choices(bits, k=rng.randint(1, 150))) for _ in range(1500)]
-    for text in texts:
-        got = [i for part in codec.encode(text) for i in part.tolist()]
-        assert got == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    monkeypatch.setattr(token_files, "UNITS_HELD", 40)
+    got = [[]]
+    for ids, ends in codec.encode(texts):
+        got[-1] += ids.tolist()
+        if ends:
+            got.append([])
+    assert got.pop() == [] and len(got) == len(texts)
+    for text, ids in zip(texts, got, strict=True):
+        assert ids == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_token_files_hold_documents_in_order(spark, model, monkeypatch):
