@@ -12,9 +12,9 @@ from meteolake.llm.storage import written
 
 #: Words in a shingle, and least similarity of a match.
 WIDTH, SIMILARITY = 5, 0.8
-#: A 64-bit fingerprint has 8 blocks of 8 bits.  Two fingerprints that differ in at most 23 bits differ in at most 2 bits of some block.
-BLOCKS, BLOCK_BITS, RADIUS = 8, 8, 23
-_FLIPS = [0, *(1 << i for i in range(BLOCK_BITS)), *(1 << i | 1 << j for i, j in itertools.combinations(range(BLOCK_BITS), 2))]
+#: A 64-bit fingerprint has 4 blocks of 16 bits.  Two fingerprints that differ in at most 15 bits differ in at most 3 bits of some block.
+BLOCKS, BLOCK_BITS, RADIUS = 4, 16, 15
+FLIPS = [sum(1 << i for i in bits) for n in range(RADIUS // BLOCKS + 1) for bits in itertools.combinations(range(BLOCK_BITS), n)]
 
 
 def with_shingles(texts: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     laid = written(laid.groupBy(*window, "shingle").agg(F.count("*").alias("weight")), "laid")
 
     ours = by_block(fingerprints(laid, window), [0]).alias("w")
-    theirs = by_block(item_prints, _FLIPS).alias("i")
+    theirs = by_block(item_prints, FLIPS).alias("i")
     close = F.expr(f"w.block = i.block AND w.value = i.value AND bit_count(w.fingerprint ^ i.fingerprint) <= {RADIUS}")
     pairs = ours.join(theirs, close).select(*[f"w.{c}" for c in window], "item_id", (F.col("w.weight") + F.col("i.weight")).alias("total")).distinct()
     common = (
