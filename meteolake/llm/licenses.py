@@ -56,6 +56,7 @@ _NORMAL = bytes(0x20 if b in _SEPARATORS else b + 32 if 0x41 <= b <= 0x5A else b
 _TAG_VALUE = re.compile(r"spdx-license-identifier[ \t]*:[ \t]*([^\r\n]*)", re.IGNORECASE)
 _TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
+_LABELS = frozenset(IDENTIFIER_LABELS.values())
 
 SCHEMA = (
     "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
@@ -76,7 +77,9 @@ def evaluate_expression(expression: str) -> tuple[frozenset[str], bool] | None:
     adds an exception to the licence before it.
 
     Reading stops at the first token that cannot continue an expression, so
-    words after it on the line are ignored.  None if nothing can be read.
+    words after it on the line are ignored.  After an operator, a word of small
+    letters that names no known licence is such a token: "MIT and see the file"
+    names only MIT.  None if nothing can be read.
     """
     values: list[tuple[frozenset[str], bool]] = []
     waiting: list[str] = []
@@ -108,9 +111,10 @@ def evaluate_expression(expression: str) -> tuple[frozenset[str], bool] | None:
             waiting.append(word)
             operand_next = True
         else:
-            if not operand_next:
-                break
             label = identifier_label(word)
+            is_prose = label not in _LABELS and token[1].isalpha() and token[1].islower()
+            if not operand_next or (values and is_prose):
+                break
             values.append((frozenset({label}), label in PERMISSIVE))
             operand_next = False
         at = token.end()
@@ -138,6 +142,26 @@ def build_automaton(phrases: dict[str, tuple[str, float]], base: dict[str, str])
     return automaton
 
 
+def outermost(places: list[tuple]) -> list[tuple]:
+    """The (start, end, ...) places that lie in no other one."""
+    kept, reached = [], -1
+    for place in sorted(places, key=lambda x: (x[0], -x[1])):
+        if place[1] > reached:
+            kept.append(place)
+            reached = place[1]
+    return kept
+
+
+def words_before(line: str, starts: list[int]) -> list[int]:
+    """Number of spaces before each of the ascending ``starts``."""
+    counts, at, n = [], 0, 0
+    for start in starts:
+        n += line.count(" ", at, start)
+        counts.append(n)
+        at = start
+    return counts
+
+
 def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
     """One text's row in the order of ``SCHEMA``."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(_NORMAL).split()
@@ -154,8 +178,7 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
     if not (counted or found or tagged):
         return len(words), 0, None, None, "", "", 0.0, None
     base = {label for _, label in counted}
-    # "cc by" inside "cc by nc" is no notice of its own
-    found = [x for x in found if not any(y is not x and y[0] <= x[0] and x[1] <= y[1] for y in found)]
+    found = outermost(found)  # "cc by" inside "cc by nc" is no notice of its own
     labels, score = base | {x[2] for x in found}, max([_BASE_WEIGHT * bool(counted), *(x[3] for x in found)])
     permissive = [label in PERMISSIVE for label in labels]
     for value in _TAG_VALUE.findall(text or "") if tagged else ():
@@ -163,9 +186,9 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
             labels |= result[0]
             permissive.append(result[1])
             score = 1.0
-    places = [line.count(" ", 0, start) for start, _ in counted]
+    places = words_before(line, sorted(start for start, _ in counted))
     return (
-        len(words), len(places), min(places, default=None), max(places, default=None),
+        len(words), len(places), places[0] if places else None, places[-1] if places else None,
         ",".join(sorted(base)), ",".join(sorted(labels)), score, all(permissive) if permissive else None,
     )
 
