@@ -109,23 +109,36 @@ def measure(text: str | None) -> Measures:
     return Measures(int(words.sum()), int(chars.sum()), int(counts[:, _SYMBOL].sum()), int(again.sum()), repeated_words(data), features, words)
 
 
+def line_sequences(documents: list[np.ndarray], labels: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Line features and line labels to learn from.  Each document of the rarer
+    label stands once before and once behind one of the other label, so that
+    labels are seen to change inside a text; the others stand alone, so that
+    both labels stay about as frequent as they are.  Empty without both labels."""
+    full = [(x, np.full(len(x), int(y))) for x, y in zip(documents, labels, strict=True) if len(x)]
+    few, many = sorted(([p for p in full if p[1][0] == k] for k in (0, 1)), key=len)
+    if not few:
+        return []
+    join = lambda a, b: (np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]]))
+    around = [many[i % len(many)] for i in range(2 * len(few))]
+    return many[2 * len(few) :] + [join(a, b) for a, b in zip(around[::2], few, strict=True)] + [join(b, a) for a, b in zip(around[1::2], few, strict=True)]
+
+
 def fit_chain(documents: list[np.ndarray], labels: np.ndarray, steps: int = 100, penalty: float = 0.5, rate: float = 0.1) -> LineModel:
     """Fit the chain by penalised conditional likelihood.  ``documents`` holds
-    each document's line features; every line bears its document's label.
-    Without both labels all weights are zero, which reads as content."""
-    content, change = np.zeros(N_FEATURES), np.zeros((2, 2))
-    pairs = [(x, y) for x, y in zip(documents, labels, strict=True) if len(x)]
-    if len({int(y) for _, y in pairs}) < 2:
-        return LineModel(content, change)
+    each document's line features; every line bears its document's label.  Without both labels all weights are
+    zero, which reads as content."""
+    pairs = line_sequences(documents, labels)
+    if not pairs:
+        return LineModel(np.zeros(N_FEATURES), np.zeros((2, 2)))
     longest = max(len(x) for x, _ in pairs)
     lines, there = np.zeros((len(pairs), longest, N_FEATURES)), np.zeros((len(pairs), longest), bool)
-    for i, (x, _) in enumerate(pairs):
-        lines[i, : len(x)], there[i, : len(x)] = x, True
-    label = np.array([int(y) for _, y in pairs])
+    label = np.zeros((len(pairs), longest), int)
+    for i, (x, y) in enumerate(pairs):
+        lines[i, : len(x)], there[i, : len(x)], label[i, : len(x)] = x, True, y
     follows = there[:, 1:]
     # observed sums of features and of label pairs
-    seen_content = (lines.sum(axis=1) * label[:, None]).sum(axis=0)
-    seen_change = np.diag([follows[label == k].sum() for k in (0, 1)]).astype(float)
+    seen_content = lines[label == 1].sum(axis=0)
+    seen_change = np.bincount((2 * label[:, :-1] + label[:, 1:])[follows], minlength=4).reshape(2, 2).astype(float)
 
     def logsum(x: np.ndarray, axis: int) -> np.ndarray:
         top = x.max(axis=axis, keepdims=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meteolake.llm import html_content, languages, licenses, line_quality, pieces, urls
-from meteolake.llm.decontamination import find_leaks
+from meteolake.llm.decontamination import FLIPS, by_block, find_leaks, fingerprints, with_shingles
 from meteolake.llm.disclosure import find_personal_data, identifiers, remove_personal_data
 from meteolake.llm.graph import connected_components
 from meteolake.llm.near_duplicates import BANDS, near_duplicates, rows_per_band
@@ -92,6 +92,21 @@ def test_leaks_in_repeated_rows(spark):
     assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(1, 0, 1.0), (2, 0, 1.0), (2, 1, 1.0)]
 
 
+def test_near_copies_of_items_are_found_among_few_candidates(spark):
+    rng, items, texts = random.Random(5), [prose(2000 + i, 60) for i in range(150)], []
+    for i, item in enumerate(items):
+        words = item.split()
+        words[rng.choice([2, 57])] = "changed"  # 53 of 59 shingles or so: 0.83 and up
+        texts.append(f"{prose(i, 40)} {' '.join(words)} {prose(i + 500, 40)}")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), bench).collect()}
+    assert found <= {(i, i) for i in range(150)} and len(found) >= 0.95 * 150
+    shingles = with_shingles(bench).select("item_id", F.explode("shingles").alias("shingle")).withColumn("weight", F.lit(1))
+    prints = fingerprints(shingles, ["item_id"])
+    met = by_block(prints, [0]).alias("a").join(by_block(prints, FLIPS).alias("b"), F.expr("a.block = b.block AND a.value = b.value"))
+    assert met.select("a.item_id", "b.item_id").distinct().count() < 0.1 * 150 * 150
+
+
 def test_identifiers_match_their_patterns():
     text = "write a.b@mail.example.com or x@y, 10.0.0.300 10.1.2.3.4.5.6.7 +1 (017) 555-7713 card 4539 1488 0343 6467 and @none.org"
     kinds = [(k, text[a:b]) for a, k, b in identifiers(text)]
@@ -125,6 +140,27 @@ def test_licence_expressions():
     assert licenses.evaluate_expression(")") is None
 
 
+def test_words_after_a_licence_name_none():
+    assert licenses.evaluate_expression("MIT and see the file") == ({"mit"}, True)
+    assert licenses.evaluate_expression("mit or apache-2.0 with no warranty") == ({"mit", "apache"}, True)
+    assert licenses.evaluate_expression("MIT AND LicenseRef-Own") == ({"mit", "licenseref-own"}, False)
+
+
+def test_many_notices_take_no_more_time_each():
+    automaton = licenses.build_automaton(licenses.NOTICE_PHRASES, licenses.BASE_PHRASES)
+    start = time.process_time()
+    row = licenses.scan_text("Released under the MIT license. CC BY-NC! " * 100_000, automaton)
+    assert row[:6] == (800_000, 100_000, 3, 799_995, "mit", "cc-by-nc,mit")
+    assert time.process_time() - start < 20
+
+
+def test_outermost_places_match_brute_force():
+    rng = random.Random(3)
+    places = list({(a, a + rng.randint(1, 30)) for a in rng.choices(range(300), k=120)})
+    inside = lambda x: any(y != x and y[0] <= x[0] and x[1] <= y[1] for y in places)
+    assert licenses.outermost(places) == sorted(x for x in places if not inside(x))
+
+
 def test_licence_places(spark):
     texts = [*ODD, "The MIT-License, mit license.", "SPDX-License-Identifier: BSD-3-Clause"]
     rows = {r.doc_id: r for r in licenses.scan_licenses(documents(spark, texts)).collect()}
@@ -203,6 +239,28 @@ def test_line_labels():
     assert [line_quality.judge(x, model)[:5] for x in (None, "a b\na b\n\n")] == [(0, 0, 0, 0, 0), (4, 4, 0, 1, 0)]
 
 
+def test_a_footer_is_boilerplate_and_its_article_stays():
+    good = [line_quality.measure("\n".join([prose(i, 12), prose(i + 500, 9), prose(i + 900, 14)])).features for i in range(40)]
+    bad = [line_quality.measure("\n".join(["BUY!! NOW!! $$$ ***", "CLICK ### 100%"] * 2)).features for _ in range(10)]
+    model = line_quality.fit_chain(good + bad, np.array([1] * 40 + [0] * 10))
+    text = "\n".join([*(prose(700 + i, 15) for i in range(5)), "BUY!! NOW!! $$$ ***", "CLICK ### 100%"])
+    assert line_quality.decode(line_quality.measure(text).features, model).tolist() == [1] * 5 + [0] * 2
+    assert line_quality.judge(text, model)[6]
+
+
+def test_quality_of_rows(spark):
+    junk = "BUY!! NOW!! $$$ ***\n"
+    texts = [*ODD, *("\n".join(prose(50 * i + k, 15) for k in range(5)) for i in range(30)), *("".join(f"{junk[:-1]} {k * i}\n" for k in range(20)) for i in range(30))]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([*((i, int(i < 38)) for i in range(8, 68)), (9, None)], "doc_id long, quality int")
+    model = line_quality.train_line_model(docs, labels)
+    rows = {r.doc_id: r for r in line_quality.judge_quality(docs, model).collect()}
+    assert [i for i in range(68) if rows[i].kept] == list(range(8, 38))
+    kept = line_quality.keep_good(docs, model)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(8, 38))
+    assert line_quality.judge_quality(docs.limit(0), line_quality.train_line_model(docs.limit(0), labels)).count() == 0
+
+
 def test_languages_on_held_out_rows(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = languages.train_languages(docs)
