@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 from pathlib import Path
 
 import pytest
@@ -23,8 +22,6 @@ def spark():
         .config("spark.driver.memory", "6g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meteolake-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
