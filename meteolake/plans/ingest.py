@@ -76,11 +76,11 @@ def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the reports as a stream and upsert each micro-batch into the
-    readings table.  Progress is checkpointed, so a restart resumes where
-    the last committed batch ended; late rows are applied, never dropped
-    (no watermark bounds the state)."""
+    readings table.  Progress is checkpointed, so a restart resumes after the
+    last whole batch; late rows are applied, never dropped, since the stream
+    itself keeps no state."""
     path = stream_output(spark, "stream_merge_readings", data_dir)
-    table = ReadingsTable(spark, f"{path}/table")
+    table = ReadingsTable(spark, f"{path}/reports")
     # a pattern, since a plain path may only name a folder, and the table may be a single file
     stream = (
         spark.readStream.schema(SCHEMAS["observations"])
@@ -89,7 +89,7 @@ def stream_merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query = (
         stream.writeStream.foreachBatch(lambda df, _: table.merge(df))
-        .option("checkpointLocation", f"{path}/checkpoint")
+        .option("checkpointLocation", f"{path}/progress")
         .trigger(availableNow=True)
         .start()
     )

@@ -1,120 +1,65 @@
 """Upserting late and revised hourly reports into a readings table.
 
-The readings table keeps, per (station, time), the winning version's
-measures and landing time plus what is needed to merge again exactly:
-
-* ``_hi`` / ``_lo``: the lexicographically largest and smallest
-  (landing time, measures) of the versions at the latest landing time.  When
-  they differ, distinct rows tie and the key's measures are open (null).
-* ``_seen``: the set of 64-bit hashes of the distinct versions seen, so
-  ``n_versions`` counts distinct rows and re-applying a batch adds nothing.
-
-Merging is ``max``/``min``/set union, all idempotent, commutative and
-associative: the result does not depend on batch size or order, a batch
-applied twice changes nothing, and a restart simply re-applies the last
-batch.  The table is kept by month of ``time``.  A merge rewrites only the
-months its batch touches, each in a new folder, and then appends to the commit
-log which folder holds them; readers take each month's last committed folder,
-so a stop mid-write never exposes a half-written table.
+Every batch of reports is appended as plain Parquet, and one grouping by
+station and time picks each reading's winning version when the table is read.
+A repeat of a report counts once, so the result depends neither on the size or
+order of batches nor on whether a batch was written again after a stop, even
+one that had been written in part.  A filter on station or time reaches the
+files.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from meteolake.functions.scalars import MEASURES, epoch_micros, missing_to_null
 
 KEYS = ("station", "time")
 
 
-def batch_state(batch: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Per-key merge state of a batch of reports (NaN stored as null)."""
-    vals = [missing_to_null(c).alias(c) for c in measures]
-    x = batch.select(*KEYS, "ingested_at", *vals)
-    m = F.struct(*[F.col(c) for c in measures])
-    k = epoch_micros("ingested_at")
-    version = F.xxhash64(F.col("ingested_at"), *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in measures])
-    return x.groupBy(*KEYS).agg(
-        F.max(F.struct(k.alias("k"), m.alias("m"))).alias("_hi"),
-        F.min(F.struct((-k).alias("k"), m.alias("m"))).alias("_lo"),
-        F.collect_set(version).alias("_seen"),
-        F.max("ingested_at").alias("_ingested"),
-    )
-
-
-def combine(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Merge two states key by key (full outer join on the key)."""
-    j = a.alias("a").join(b.alias("b"), list(KEYS), "full_outer")
-    hi = F.greatest(F.col("a._hi"), F.col("b._hi"))
-    lo = F.least(F.col("a._lo"), F.col("b._lo"))
-    seen = F.array_union(F.coalesce(F.col("a._seen"), F.array().cast("array<bigint>")), F.coalesce(F.col("b._seen"), F.array().cast("array<bigint>")))
-    ing = F.greatest(F.col("a._ingested"), F.col("b._ingested"))
-    return j.select(*KEYS, hi.alias("_hi"), lo.alias("_lo"), seen.alias("_seen"), ing.alias("_ingested"))
-
-
-def readings_view(state: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """The readings table users see: winning measures, landing time and the
-    number of distinct versions."""
-    same = (F.col("_hi.k") == -F.col("_lo.k"))
-    for c in measures:
-        same = same & F.col(f"_hi.m.{c}").eqNullSafe(F.col(f"_lo.m.{c}"))
-    return state.select(
-        *KEYS,
-        *[F.when(same, F.col(f"_hi.m.{c}")).alias(c) for c in measures],
-        F.col("_ingested").alias("ingested_at"),
-        F.size("_seen").cast("long").alias("n_versions"),
+def latest_readings(reports: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """One row per station and time: the measures of the report that landed last,
+    when it landed, and the number of distinct reports (``n_versions``).
+
+    NaN counts as null.  Where distinct reports landed last together, nothing
+    tells which is right, and the measures are null.
+    """
+    rows = reports.select(*KEYS, "ingested_at", *[missing_to_null(c).alias(c) for c in measures])
+    values, landed = F.struct(*measures), epoch_micros("ingested_at")
+    version = F.xxhash64("ingested_at", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in measures])
+    # the greatest and the least of the reports that landed last; they differ where distinct ones tie
+    found = rows.groupBy(*KEYS).agg(
+        F.max(F.struct(landed.alias("landed"), values.alias("values"))).alias("high"),
+        F.min(F.struct((-landed).alias("landed"), values.alias("values"))).alias("low"),
+        F.max("ingested_at").alias("ingested_at"),
+        F.size(F.collect_set(version)).cast("long").alias("n_versions"),
     )
+    same = F.col("high.values").eqNullSafe(F.col("low.values"))
+    return found.select(*KEYS, *[F.when(same, F.col(f"high.values.{c}")).alias(c) for c in measures], "ingested_at", "n_versions")
 
 
 class ReadingsTable:
-    """A readings table stored as Parquet in ``root``."""
+    """A readings table whose reports are stored as Parquet in ``path``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def months(self) -> dict[int, tuple[int, str]]:
-        """Last commit number and folder of each month (yyyyMM) in the table."""
-        try:
-            log = self.spark.read.parquet(f"{self.root}/commits")
-        except AnalysisException:
-            return {}
-        last = log.groupBy("month").agg(F.max(F.struct("commit", "folder")).alias("last")).collect()
-        return {r["month"]: (r["last"]["commit"], r["last"]["folder"]) for r in last}
-
-    def state(self, months: Collection[int] | None = None) -> DataFrame | None:
-        """Merge state of the given months, or of all."""
-        paths = [f"{self.root}/{folder}/month={m}" for m, (_, folder) in self.months().items() if months is None or m in months]
-        return self.spark.read.parquet(*paths) if paths else None
+        self.path = path
 
     def merge(self, batch: DataFrame) -> None:
         """Apply one batch; batches may come in any order and repeatedly."""
-        month = F.date_format("time", "yyyyMM").cast("int")
-        touched = [r["month"] for r in batch.select(month.alias("month")).distinct().collect()]
-        if not touched:
-            return
-        new, before = batch_state(batch), self.state(touched)
-        if before is not None:
-            new = combine(before, new)
-        commit = max((c for c, _ in self.months().values()), default=-1) + 1
-        folder = f"data/{commit:09d}-{uuid.uuid4().hex}"
-        new.withColumn("month", month).write.partitionBy("month").parquet(f"{self.root}/{folder}")
-        log = self.spark.createDataFrame([(commit, m, folder) for m in touched], "commit long, month int, folder string")
-        log.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        batch.select(*KEYS, "ingested_at", *MEASURES).write.mode("append").parquet(self.path)
 
     def readings(self) -> DataFrame:
-        st = self.state()
-        if st is None:
-            schema = T.StructType(
-                [T.StructField("station", T.StringType()), T.StructField("time", T.TimestampNTZType())]
-                + [T.StructField(m, T.DoubleType()) for m in MEASURES]
-                + [T.StructField("ingested_at", T.TimestampNTZType()), T.StructField("n_versions", T.LongType())]
-            )
-            return self.spark.createDataFrame([], schema)
-        return readings_view(st)
+        """The table after all batches so far; empty before the first."""
+        try:
+            reports = self.spark.read.parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            columns = ", ".join(f"{c} double" for c in MEASURES)
+            reports = self.spark.createDataFrame([], f"station string, time timestamp_ntz, ingested_at timestamp_ntz, {columns}")
+        return latest_readings(reports)

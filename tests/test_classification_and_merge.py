@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meteolake.functions.scalars import MEASURES
 from meteolake.operators import metrics as M
 from meteolake.plans.ingest import merge_late_readings, stream_merge_readings
-from meteolake.streaming.merge import ReadingsTable, batch_state, readings_view
+from meteolake.streaming.merge import ReadingsTable, latest_readings
 
 
 def test_roc_auc_matches_pair_count(spark):
@@ -63,14 +63,15 @@ def _sorted(df):
 
 def test_merge_is_independent_of_batching(spark):
     rows, schema = _reports(spark)
-    whole = _sorted(readings_view(batch_state(spark.createDataFrame(rows, schema))))
+    whole = _sorted(latest_readings(spark.createDataFrame(rows, schema)))
     by_key = {(r[0], r[1]): r for r in whole}
     assert by_key[("A", dt.datetime(2024, 1, 1, 0))][2] == 1.5
     assert by_key[("A", dt.datetime(2024, 1, 1, 1))][5] == 1
     assert by_key[("B", dt.datetime(2024, 1, 1, 0))][2] is None
     assert by_key[("B", dt.datetime(2024, 1, 1, 2))][2] is None
     for order in (rows, rows[::-1]):
-        table = ReadingsTable(spark, tempfile.mkdtemp(prefix="readings-", dir="/tmp"))
+        table = ReadingsTable(spark, f"{tempfile.mkdtemp(prefix='readings-', dir='/tmp')}/table")
+        assert table.readings().count() == 0
         for chunk in (order[:3], order[3:5], order[5:]):
             table.merge(spark.createDataFrame(chunk, schema))
         table.merge(spark.createDataFrame(order[3:5], schema))  # an older batch again, after a restart
