@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -186,62 +185,3 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
 
 def positive_probability(col: str = "probability"):
     return vector_to_array(F.col(col))[1]
-
-
-def adaboost_samme(
-    train: DataFrame,
-    score: DataFrame,
-    label: str = "label",
-    rounds: int = 300,
-    rate: float = 0.05,
-    max_depth: int = 2,
-    min_leaf: int = 10,
-    seed: int = 42,
-    checkpoint_every: int = 25,
-) -> DataFrame:
-    """Two-class SAMME boosting of depth-limited trees.
-
-    ``train`` and ``score`` carry a ``features`` vector and a ``_row`` id;
-    ``train`` also the 0/1 ``label``.  Each round fits a weighted tree,
-    takes its weighted error ``err``, gives it weight
-    ``rate * ln((1 - err) / err)`` and multiplies misclassified rows'
-    weights by ``exp`` of that; rounds stop at error 0 or 0.5.  Returns
-    ``score`` with ``prob`` = logistic of the normalised weighted vote.
-    """
-    tr = train.select("_row", "features", F.col(label).cast("double").alias("label"), F.lit(1.0).alias("w"), F.lit(True).alias("_train"))
-    sc = score.select("_row", "features", F.lit(None).cast("double").alias("label"), F.lit(0.0).alias("w"), F.lit(False).alias("_train"))
-    data = tr.unionByName(sc).withColumn("_vote", F.lit(0.0))
-    data = data.checkpoint(eager=True)
-    total_alpha = 0.0
-    prev = None
-    for m in range(rounds):
-        tree = DecisionTreeClassifier(
-            maxDepth=max_depth, minInstancesPerNode=min_leaf, weightCol="w", seed=seed + m, labelCol="label"
-        ).fit(data.where("_train"))
-        pred = tree.transform(data).select("_row", "features", "label", "w", "_train", "_vote", F.col("prediction").alias("_p"))
-        miss = F.col("_train") & (F.col("_p") != F.col("label"))
-        stats = pred.agg(F.sum(F.when(miss, F.col("w")).otherwise(0.0)).alias("bad"), F.sum(F.when(F.col("_train"), F.col("w"))).alias("all")).first()
-        err = stats["bad"] / stats["all"] if stats["all"] else 0.5
-        if err >= 0.5:
-            break
-        if err <= 0.0:
-            alpha = rate * 10.0
-            data = pred.withColumn("_vote", F.col("_vote") + F.lit(alpha) * F.when(F.col("_p") == 1.0, 1.0).otherwise(-1.0)).drop("_p")
-            total_alpha += alpha
-            break
-        alpha = rate * float(np.log((1.0 - err) / err))
-        total_alpha += alpha
-        nxt = pred.select(
-            "_row", "features", "label", "_train",
-            (F.col("w") * F.when(miss, F.lit(float(np.exp(alpha)))).otherwise(1.0) / F.lit(stats["all"])).alias("w"),
-            (F.col("_vote") + F.lit(alpha) * F.when(F.col("_p") == 1.0, 1.0).otherwise(-1.0)).alias("_vote"),
-        )
-        nxt = nxt.checkpoint(eager=True) if (m + 1) % checkpoint_every == 0 else nxt.persist()
-        nxt.count()
-        if prev is not None:
-            prev.unpersist()
-        prev = nxt
-        data = nxt
-    norm = total_alpha if total_alpha > 0 else 1.0
-    out = data.where(~F.col("_train")).select("_row", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_vote") / F.lit(norm)))).alias("prob"))
-    return score.join(out, "_row")

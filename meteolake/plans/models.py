@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from meteolake.config import job_output
 from meteolake.operators import metrics as M
+from meteolake.operators.adaboost import AdaBoostModel, fit_adaboost
 from meteolake.operators.boosting import fit_with_patience
 from meteolake.operators.models import (
-    adaboost_samme,
     assemble,
     coefficient_columns,
     least_squares,
@@ -306,6 +306,11 @@ def forest_rain_model(a: DataFrame):
     ).fit(a.where(F.col("split") == "train"))
 
 
+def rain_models(a: DataFrame) -> dict:
+    """The three models of rain tomorrow, by name."""
+    return {"boosted": boosted_rain_model(a), "random_forest": forest_rain_model(a), "adaboost": adaboost_rain_model(a)}
+
+
 def _trainable(a: DataFrame) -> bool:
     """A classifier needs training rows of both classes."""
     r = a.where(F.col("split") == "train").agg(F.countDistinct("label").alias("k")).first()
@@ -331,12 +336,8 @@ def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rain_out(forest_rain_model(a).transform(a.where(F.col("split") == "test")))
 
 
-def adaboost_table(a: DataFrame) -> DataFrame:
-    a = a.withColumn("_row", F.xxhash64("target", "date"))
-    train = a.where(F.col("split") == "train")
-    test = a.where(F.col("split") == "test")
-    scored = adaboost_samme(train, test, label="label")
-    return scored.select("target", "date", F.col("rain_tomorrow").alias("y_true"), "prob")
+def adaboost_rain_model(a: DataFrame) -> AdaBoostModel:
+    return fit_adaboost(a.where(F.col("split") == "train"))
 
 
 def adaboost_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +346,7 @@ def adaboost_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     a = rain_split(spark, data_dir)
     if not _trainable(a):
         return rain_share(a)
-    return adaboost_table(a)
+    return _rain_out(adaboost_rain_model(a).transform(a.where(F.col("split") == "test")))
 
 
 NEXT_HOUR_TERMS = ("hour_sin", "hour_cos", "month_sin", "month_cos", "temp_trend_3h", "pres_trend_3h", "rhum_trend_3h", "neighbor_rain_sum", "prcp_lag_1", "prcp_lag_2", "rhum_pres_ratio")
@@ -381,12 +382,8 @@ def rain_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     if not _trainable(a):
         return rain_share(a).withColumn("model", F.explode(F.array(*map(F.lit, ("boosted", "random_forest", "adaboost"))))).select("target", "date", "model", "y_true", "prob")
     test = a.where(F.col("split") == "test")
-    gbt, forest = boosted_rain_model(a), forest_rain_model(a)
-    parts = [
-        _rain_out(gbt.transform(test)).withColumn("model", F.lit("boosted")),
-        _rain_out(forest.transform(test)).withColumn("model", F.lit("random_forest")),
-        adaboost_table(a).withColumn("model", F.lit("adaboost")),
-    ]
+    models = rain_models(a)
+    parts = [_rain_out(model.transform(test)).withColumn("model", F.lit(name)) for name, model in models.items()]
     probs = parts[0].unionByName(parts[1]).unionByName(parts[2]).select("target", "date", "model", "y_true", "prob")
     probs.write.parquet(f"{path}/probabilities")
     probs = spark.read.parquet(f"{path}/probabilities")
@@ -395,7 +392,7 @@ def rain_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     M.classification_report(counts, ["model", "target"]).write.parquet(f"{path}/report")
     M.roc_auc(probs, ["model", "target"], "prob").write.parquet(f"{path}/roc_auc")
     M.threshold_sweep(probs, ["model", "target"], "prob").write.parquet(f"{path}/threshold_sweep")
-    perm = permutation_scores(test, {"boosted": gbt, "random_forest": forest})
+    perm = permutation_scores(test, models)
     perm.write.parquet(f"{path}/permutation_importance")
     return probs
 
@@ -448,4 +445,4 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     if not _trainable(a):
         return spark.createDataFrame([], "model string, feature string, importance double, std double")
     test = a.where(F.col("split") == "test")
-    return permutation_scores(test, {"boosted": boosted_rain_model(a), "random_forest": forest_rain_model(a)})
+    return permutation_scores(test, rain_models(a))
