@@ -1,5 +1,5 @@
-"""URL filter: site rules by host and path, then pattern rules that only run
-on URLs holding the pattern's rarest word."""
+"""URL filter: site rules by host and path, then pattern rules; a rule is only
+tried on URLs that hold its rarest word."""
 
 from __future__ import annotations
 
@@ -56,34 +56,44 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def site_rule(host: Column, path: Column, rules: tuple[SiteRule, ...]) -> Column:
-    """(rule, verdict) of the longest site rule that fits, else null."""
-    fits = F.lit(None).cast("struct<rule:string,verdict:string>")
-    for rule in sorted(rules, key=lambda r: len(r.host) + len(r.path)):
-        holds = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        fits = F.when(holds, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))).otherwise(fits)
-    return fits
+def site_words(rule: SiteRule) -> list[str]:
+    """Words of every URL that the rule fits: those of its host, and those of its path that end there."""
+    return re.findall("[a-z0-9]+", rule.host) + re.findall("[a-z0-9]+(?=[^a-z0-9])", rule.path.lower())
 
 
-def match_patterns(urls: DataFrame, patterns: tuple[str, ...]) -> DataFrame:
-    """Distinct lower-case URLs (column ``link``) that match a pattern, with the first
-    such ``pattern`` in alphabetical order.
+def fetch_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rows of ``urls`` (column ``link``, a lower-case URL) beside the ``rules``
+    (columns ``name`` and ``words``) that may fit them.
 
-    Each pattern is filed under the one of its words that the fewest URLs
-    have; a URL's words fetch the patterns filed under them, and only those
-    are tried.  Patterns without a whole word are tried on every URL.
+    Each rule is filed under the one of its words that the fewest URLs have,
+    and a URL's words fetch the rules filed under them.  Rules without a whole
+    word are tried on every URL.
     """
-    spark = urls.sparkSession
-    rules = spark.createDataFrame([(p, pattern_regex(p), pattern_words(p)) for p in patterns], "pattern string, regex string, words array<string>")
-    words = urls.select("link", F.explode(F.array_distinct(F.split("link", "[^a-z0-9]+"))).alias("word"))
-    filed = rules.select("pattern", "regex", F.explode("words").alias("word"))
+    # the empty word stands for rules without words
+    words = urls.withColumn("word", F.explode(F.array_union(F.split("link", "[^a-z0-9]+"), F.array(F.lit("")))))
+    filed = rules.withColumn("word", F.explode(F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit(""))))).drop("words")
     counts = words.join(filed.select("word").distinct(), "word").groupBy("word").count()
-    rarest = Window.partitionBy("pattern").orderBy(F.coalesce("count", F.lit(0)), "word")
-    index = filed.join(counts, "word", "left").withColumn("nth", F.row_number().over(rarest)).filter("nth = 1")
-    tried = words.join(index.select("word", "pattern", "regex"), "word").select("link", "pattern", "regex")
-    if always := [p for p in patterns if not pattern_words(p)]:
-        tried = tried.unionByName(urls.select("link", F.explode(F.array(*[F.struct(F.lit(p).alias("pattern"), F.lit(pattern_regex(p)).alias("regex")) for p in always])).alias("r")).select("link", "r.*"))
-    return tried.filter(F.expr("link RLIKE regex")).groupBy("link").agg(F.min("pattern").alias("pattern"))
+    rarest = Window.partitionBy("name").orderBy(F.coalesce("count", F.lit(0)), "word")
+    index = filed.join(counts, "word", "left").withColumn("nth", F.row_number().over(rarest)).filter("nth = 1").drop("nth", "count")
+    return words.join(index, "word").drop("word")
+
+
+def match_sites(urls: DataFrame, rules: tuple[SiteRule, ...]) -> DataFrame:
+    """(host, path, rule, verdict) of each distinct ``host`` and ``path`` that a
+    site rule fits; the longest rule counts."""
+    rows = [(r.host + r.path, r.verdict, r.host, r.path, site_words(r)) for r in rules]
+    table = urls.sparkSession.createDataFrame(rows, "name string, verdict string, rule_host string, rule_path string, words array<string>")
+    fits = F.expr("(host = rule_host OR endswith(host, concat('.', rule_host))) AND startswith(path, rule_path)")
+    longest = F.max(F.struct(F.length("name").alias("length"), "name", "verdict")).alias("site")
+    places = urls.select("host", "path").distinct().withColumn("link", F.lower(F.concat("host", "path")))
+    return fetch_rules(places, table).filter(fits).groupBy("host", "path").agg(longest).select("host", "path", F.col("site.name").alias("rule"), "site.verdict")
+
+
+def match_patterns(urls: DataFrame, patterns: tuple[str, ...]) -> DataFrame:
+    """Distinct lower-case URLs (column ``link``) that match a pattern, with the
+    first such ``pattern`` in alphabetical order."""
+    rules = urls.sparkSession.createDataFrame([(p, pattern_regex(p), pattern_words(p)) for p in patterns], "name string, regex string, words array<string>")
+    return fetch_rules(urls, rules).filter(F.expr("link RLIKE regex")).groupBy("link").agg(F.min("name").alias("pattern"))
 
 
 def filter_urls(
@@ -100,9 +110,9 @@ def filter_urls(
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")).select(
         "id", F.lower("url").alias("link"), host.alias("host"), path.alias("path")
-    ).withColumn("site", site_rule(F.col("host"), F.col("path"), site_rules))
+    )
     matched = match_patterns(rows.select("link").filter("link IS NOT NULL").distinct(), patterns)
-    return rows.join(matched, "link", "left").select(
-        F.col("id").alias(id_col), "host", "path", F.col("site.rule").alias("rule"),
-        F.coalesce("site.verdict", F.when(F.col("pattern").isNotNull(), "block"), F.lit("allow")).alias("verdict"), "pattern",
+    return rows.join(match_sites(rows, site_rules), ["host", "path"], "left").join(matched, "link", "left").select(
+        F.col("id").alias(id_col), "host", "path", "rule",
+        F.coalesce("verdict", F.when(F.col("pattern").isNotNull(), "block"), F.lit("allow")).alias("verdict"), "pattern",
     )

@@ -186,6 +186,20 @@ def test_urls(spark):
     assert (rows[3].host, rows[3].path, rows[3].rule) == ("a.example.net", "/en/x", "example.net/en/")
 
 
+def test_site_rules_match_brute_force(spark):
+    rng = random.Random(11)
+    hosts = ["net", "example.net", "a.example.net", "xexample.net", "example.com", "b.example.com", "org", "c.org", "corg", "é.org", ""]
+    links = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/en/a", "/EN/a", "/de/", "/de", "/fr/x?/en/", "/fr#", "/english", "/x/fr/")]
+    rules = (*urls.SITE_RULES, urls.SiteRule("block", "example.net", "/eng"), urls.SiteRule("allow", "é", "/"), urls.SiteRule("block", "é.org", "/"))
+    pages = spark.createDataFrame([(i, rng.choice(links)) for i in range(400)], "page_id long, url string")
+    rows = urls.filter_urls(pages, site_rules=rules, patterns=("*",)).collect()
+    assert len(rows) == 400
+    for r in rows:
+        fits = [x for x in rules if f".{r.host}".endswith(f".{x.host}") and r.path.startswith(x.path)]
+        best = max(fits, key=lambda x: len(x.host + x.path), default=None)
+        assert (r.rule, r.verdict) == ((best.host + best.path, best.verdict) if best else (None, "block")), r
+
+
 def test_page_text():
     page = """<html><head><title>t</title></head><body><header>Site</header><nav><a href=x>Menu</a></nav><article><h1>Head</h1>
     <p>One <b>b</b>old &amp; <a href='y'>link</a><p>Two<script>var x = "</p>"</script></p><div class="ad">Buy</div><p>End <a>here</a></p></article>
