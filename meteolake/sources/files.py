@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.config import job_output
 from meteolake.operators.columns import numeric_features
 
 
@@ -66,13 +67,20 @@ def write_station_files(df: DataFrame, path: str, measures: Sequence[str], stati
 
     Stations with the same measures are written together, so there is one
     write for each set of measures that occurs, however many stations there
-    are.  ``path`` must not exist yet."""
+    are.  The series are worked out once and written as a table of their own,
+    from which each of these writes takes its stations.  ``path`` must not
+    exist yet."""
+    spark, held = df.sparkSession, job_output(df.sparkSession, "station_files")
+    df = df.select(station, time, *measures)
+    df.write.parquet(f"{held}/series")
+    df = spark.read.schema(df.schema).parquet(f"{held}/series")
     has = F.concat_ws(",", *[F.when(F.count(m) > 0, m) for m in measures])
-    sets = df.groupBy(station).agg(has.alias("_set")).checkpoint()
-    rows = df.join(sets, station).withColumn("series", folder_name(station)).withColumn(time, F.date_format(time, "yyyy-MM-dd HH:mm:ss"))
+    df.groupBy(station).agg(has.alias("_set")).write.parquet(f"{held}/sets")
+    sets = spark.read.parquet(f"{held}/sets")
     for r in sets.select("_set").distinct().orderBy("_set").collect():
-        own = rows.where(F.col("_set") == r["_set"]).select("series", time, *filter(None, r["_set"].split(",")))
-        own.repartition("series").write.mode("append").option("header", True).partitionBy("series").csv(path)
+        own = df.join(sets.where(F.col("_set") == r["_set"]), station).repartition(station)
+        own = own.select(folder_name(station).alias("series"), F.date_format(time, "yyyy-MM-dd HH:mm:ss").alias(time), *filter(None, r["_set"].split(",")))
+        own.sortWithinPartitions("series", time).write.mode("append").option("header", True).partitionBy("series").csv(path)
 
 
 def read_station_files(spark: SparkSession, path: str, measures: Sequence[str], time: str = "time") -> DataFrame:

@@ -83,3 +83,18 @@ def test_station_files_come_back_unchanged(spark, tmp_path):
     (tmp_path / "files" / "series=id-new" / "a.csv").write_text("prcp,time\n1.5,2024-03-01 05:00:00\n")
     [new] = read_station_files(spark, f"{tmp_path}/files", measures).where("station = 'new'").collect()
     assert (new.time, new.temp, new.prcp) == (T0 + dt.timedelta(hours=5), None, 1.5)
+
+
+def test_station_files_work_out_the_series_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = [(name, T0 + dt.timedelta(hours=h), 1.0 if name != "B" else None, 2.0 if name != "A" else None) for name in "ABC" for h in range(5)]
+    df = spark.createDataFrame(rows, "station string, time timestamp_ntz, temp double, prcp double")
+    write_station_files(df.mapInArrow(counted, df.schema), f"{tmp_path}/files", ["temp", "prcp"])
+    assert seen.value == len(rows)
+    assert read_station_files(spark, f"{tmp_path}/files", ["temp", "prcp"]).count() == len(rows)
