@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from meteolake.operators.series import interpolate_linear
+from meteolake.operators.joins import align_stations
+from meteolake.operators.series import interpolate_linear, row_position
+from meteolake.plans.features import dropped_rows
 from meteolake.sources.tables import observations
 
 
@@ -18,3 +20,18 @@ def test_interpolation_sorts_plain_columns(spark):
     filled = interpolate_linear(gaps, ["temp"], position="at")
     assert [r.temp for r in filled.orderBy("at").collect()] == [None, 1.0, 2.0, 3.0, 4.0, 4.0]
     assert "struct" not in filled._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_aligned_stations_are_dealt_once_for_windows_over_a_target(spark):
+    series = spark.createDataFrame([("A", dt.datetime(2024, 1, 1), 1.0), ("B", dt.datetime(2024, 1, 1), 2.0)], "station string, time timestamp_ntz, temp double")
+    links = spark.createDataFrame([("A", "B", "west")], "target string, neighbor string, role string")
+    wide = row_position(align_stations(series, links, ["temp"], ["temp"]), ["target"], "time")
+    assert [(r.target, r.temp, r.temp_west, r._pos) for r in wide.collect()] == [("A", 1.0, 2.0, 1)]
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("hashpartitioning(target") == 1
+
+
+def test_dropped_rows_are_counted_from_what_was_kept(spark):
+    wide = spark.createDataFrame([("A", 1), ("A", 2), ("A", 3), ("B", 1)], "target string, time int")
+    found = dropped_rows(wide, wide.where("target = 'A' AND time < 3"))
+    assert sorted(map(tuple, found.collect())) == [("A", 1, 3), ("B", 1, 1)]
