@@ -22,6 +22,20 @@ def test_interpolation_sorts_plain_columns(spark):
     assert "struct" not in filled._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_large_shuffles_are_dealt_to_more_tasks_than_the_session_names(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("concat('S', id) station", "timestamp_ntz'2024-01-01 00:00:00' time")
+    rows.write.parquet(f"{tmp_path}/observations.parquet")
+    read = observations(spark, str(tmp_path))
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        assert read.groupBy("station").count().rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+
+
 def test_aligned_stations_are_dealt_once_for_windows_over_a_target(spark):
     series = spark.createDataFrame([("A", dt.datetime(2024, 1, 1), 1.0), ("B", dt.datetime(2024, 1, 1), 2.0)], "station string, time timestamp_ntz, temp double")
     links = spark.createDataFrame([("A", "B", "west")], "target string, neighbor string, role string")
